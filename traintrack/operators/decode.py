@@ -9,13 +9,23 @@ from traintrack import schemas as S
 from traintrack.functions import messages as M
 
 
+def _once(parsed: DataFrame, keep: list[str], fields: list) -> DataFrame:
+    """Projects decoded fields so that the message is parsed once per row.
+
+    The fields come out of a one-element generator. Filters on them then stay
+    above it; pushed below a plain projection they would be rewritten in
+    terms of the raw text and parse it again for every field they mention.
+    """
+    return parsed.select(*keep, F.inline(F.array(F.struct(*fields))))
+
+
 def decode_lenient(log: DataFrame) -> DataFrame:
     """Every message with ``parsed`` and its 28 fields (all NULL when not a JSON object)."""
     v = M.parse_json("value")
     parsed = log.select("msg_offset", v.alias("_v"))
     ok = M.is_object(F.col("_v"))
     fields = [F.when(ok, c).alias(name) for c, name in zip(M.decoded_fields(F.col("_v")), S.RECORD_COLUMNS)]
-    return parsed.select("msg_offset", ok.alias("parsed"), *fields)
+    return _once(parsed, ["msg_offset"], [ok.alias("parsed"), *fields])
 
 
 def curate(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -26,13 +36,13 @@ def curate(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
     keep = keep or []
     v = M.parse_json("value")
     parsed = log.select("msg_offset", *keep, v.alias("_v"))
-    return parsed.filter(M.is_object(F.col("_v"))).select("msg_offset", *keep, *M.decoded_fields(F.col("_v")))
+    return _once(parsed.filter(M.is_object(F.col("_v"))), ["msg_offset", *keep], M.decoded_fields(F.col("_v")))
 
 
 def conform(log: DataFrame) -> DataFrame:
     """Object messages reduced to exactly the 28 record keys, every value as text."""
     parsed = log.select("msg_offset", M.parse_json("value").alias("_v"))
-    return parsed.filter(M.is_object(F.col("_v"))).select("msg_offset", *M.text_fields(F.col("_v")))
+    return _once(parsed.filter(M.is_object(F.col("_v"))), ["msg_offset"], M.text_fields(F.col("_v")))
 
 
 class MessageNotObjectError(ValueError):
@@ -49,7 +59,7 @@ def decode_strict(log: DataFrame) -> DataFrame:
     bad = parsed.filter(~M.is_object(F.col("_v"))).agg(F.min("msg_offset").alias("m")).first()
     if bad is not None and bad["m"] is not None:
         raise MessageNotObjectError(f"message at msg_offset {bad['m']} is not a JSON object")
-    return parsed.select("msg_offset", *M.text_fields(F.col("_v")))
+    return _once(parsed, ["msg_offset"], M.text_fields(F.col("_v")))
 
 
 def reencode(decoded: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -85,7 +95,7 @@ def raw_rejection(log: DataFrame) -> DataFrame:
     parsed = log.select("msg_offset", M.parse_json("value").alias("_v"))
     v = F.col("_v")
     first = F.when(~M.is_object(v), F.lit("unparsable")).otherwise(M.bad_integer_members(v))
-    rows = parsed.select("msg_offset", first.alias("_raw_reason"), *M.decoded_fields(v))
+    rows = _once(parsed, ["msg_offset"], [first.alias("_raw_reason"), *M.decoded_fields(v)])
     checked = validated(rows)
     return checked.withColumn("reason", F.coalesce(F.col("_raw_reason"), F.col("reason"))).withColumn(
         "valid", F.col("reason").isNull()
@@ -96,7 +106,7 @@ def outcome(log: DataFrame) -> DataFrame:
     """Each message's fate on the way to the target: unparsable, null_key, bad_timestamp, too_wide or valid."""
     parsed = log.select("msg_offset", M.parse_json("value").alias("_v"))
     v = F.col("_v")
-    rows = parsed.select("msg_offset", M.is_object(v).alias("_obj"), *M.decoded_fields(v))
+    rows = _once(parsed, ["msg_offset"], [M.is_object(v).alias("_obj"), *M.decoded_fields(v)])
     reason = M.rejection_reason()
     kind = F.when(~F.col("_obj"), F.lit("unparsable")).otherwise(
         F.coalesce(F.split(reason, ":").getItem(0), F.lit("valid"))
