@@ -18,9 +18,17 @@ from traintrack import schemas as S
 TEST_DATES = ["pretestdate", "posttestdate", "mgr_pretestdate", "mgr_posttestdate"]
 
 
+ORDER_KEYS = ["reg_date", S.KEY, *TEST_DATES]
+
+
 def registration_order() -> list[Column]:
-    """reg_date, then staffid, then the four test dates; NULLs first, ascending."""
-    return [F.col(c).asc_nulls_first() for c in ["reg_date", S.KEY, *TEST_DATES]]
+    """reg_date, then staffid, then the four test dates; NULLs first, ascending.
+
+    Rows still tied are ordered by their remaining fields, so that the rank
+    of every row is repeatable; only identical rows remain interchangeable.
+    """
+    rest = [c for c in S.RECORD_COLUMNS if c not in ORDER_KEYS]
+    return [F.col(c).asc_nulls_first() for c in ORDER_KEYS + rest]
 
 
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:

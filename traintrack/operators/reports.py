@@ -115,9 +115,9 @@ def question_item_stats(tests: dict[str, DataFrame]) -> DataFrame:
             aggs.append(F.sum(D.same_answer(f"question_{i}", f"answer_{i}").cast("bigint")).alias(f"c{i}"))
         one = df.agg(*aggs)
         stacked = ", ".join(f"{i}, a{i}, c{i}" for i in range(1, n + 1))
-        rows = one.selectExpr("sittings", f"stack({n}, {stacked}) AS (item, answered, correct)")
+        items = one.selectExpr("sittings", f"stack({n}, {stacked}) AS (item, answered, correct)")
         parts.append(
-            rows.select(
+            items.select(
                 F.lit(X.TEST_LABELS[table]).alias("test"),
                 F.col("item").cast("int").alias("item"),
                 "sittings",

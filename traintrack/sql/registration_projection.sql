@@ -1,0 +1,9 @@
+-- Registration attributes with the stored names of their lookups.
+SELECT r.id AS staffid, r.reg_date, r.decision, r.training_type, r.staff_type, r.nrc, r.sex, r.age,
+  r.role AS job_role, r.education, r.used_smartcare, r.currently_using,
+  s.stakeholder_name, f.facility_name, pr.province_name, d.district_name
+FROM registration r
+LEFT JOIN province pr ON r.province_id = pr.id
+LEFT JOIN district d ON r.district_id = d.id
+LEFT JOIN facility f ON r.facility_id = f.id
+LEFT JOIN stakeholders s ON r.stakeholder_id = s.id

@@ -1,0 +1,2 @@
+-- Rows in the target.
+SELECT count(*) AS row_count FROM capacity_building
