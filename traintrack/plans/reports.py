@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from traintrack.operators import approx as A
 from traintrack.operators import identity as I
+from traintrack.operators import models as M
 from traintrack.operators import reports as R
 from traintrack.sources.tables import Sources
 
@@ -145,3 +146,29 @@ def staff_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def near_duplicate_names(spark: SparkSession, source_dir: str) -> DataFrame:
     return I.near_duplicate_names(_s(spark, source_dir).registration)
+
+
+def answer_pattern_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _s(spark, source_dir)
+    return M.answer_pattern_anomalies(s.registration, _tests(s))
+
+
+def facility_kmeans(spark: SparkSession, source_dir: str, k: int = 4) -> DataFrame:
+    s = _s(spark, source_dir)
+    return M.facility_kmeans(M.facility_profiles(s.registration, s.pre_test, s.post_test), k)
+
+
+def pass_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _s(spark, source_dir)
+    return M.pass_classifier(s.registration, s.pre_test, s.post_test, s.facility, s.district)
+
+
+def decision_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _s(spark, source_dir)
+    return M.decision_classifier(s.registration, s.facility, s.stakeholders)
+
+
+def item_response_calibration(spark: SparkSession, source_dir: str, rounds: int = 12) -> DataFrame:
+    """Item difficulties (logits, centred on zero) fitted jointly with trainee abilities."""
+    items, _ = M.rasch_calibration(M.responses(_tests(_s(spark, source_dir))), rounds)
+    return items
