@@ -30,4 +30,4 @@ def test_latest_per_key_limits_before_the_shuffle(spark):
 
 def test_message_decode_parses_once_per_row(spark):
     p = plan(load.validate_records(spark, data_dir("sf0.001")))
-    assert p.count("parseJson") <= 2
+    assert p.count("from_json(") <= 2

@@ -32,19 +32,31 @@ def encode_json(df: DataFrame, columns: list[str] | None = None) -> Column:
     return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
 
 
+CORRUPT = "_corrupt_record"
+
+# Every record field read as text, plus the column that flags text that is not one JSON object.
+_TEXT_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in S.RECORD_COLUMNS] + [T.StructField(CORRUPT, T.StringType())])
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
+
+
 def parse_json(value: str | Column = "value") -> Column:
-    """The message parsed to a variant; NULL when it is not valid JSON."""
-    return F.try_parse_json(F.col(value) if isinstance(value, str) else value)
+    """The message parsed once into a struct of the 28 record fields as text.
+
+    Strings come through as given; numbers, booleans and nested values as
+    their JSON text. Text that is not one JSON object is flagged in the
+    corrupt-record field; NULL or empty text gives a NULL struct.
+    """
+    return F.from_json(F.col(value) if isinstance(value, str) else value, _TEXT_SCHEMA, _JSON_OPTIONS)
 
 
-def is_object(v: Column) -> Column:
-    """True when the parsed variant is a JSON object, ``{}`` included."""
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+def is_object(r: Column) -> Column:
+    """True when the message was one JSON object, ``{}`` included."""
+    return F.coalesce(r.isNotNull() & r.getField(CORRUPT).isNull(), F.lit(False))
 
 
-def member_text(v: Column, name: str) -> Column:
+def member_text(r: Column, name: str) -> Column:
     """A member's value as text: strings as given, other JSON values as their JSON text."""
-    return F.try_variant_get(v, f"$.{name}", "string")
+    return r.getField(name)
 
 
 def integer_from_text(text: Column, sql_type: str) -> Column:

@@ -36,13 +36,17 @@ def curate(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
     keep = keep or []
     v = M.parse_json("value")
     parsed = log.select("msg_offset", *keep, v.alias("_v"))
-    return _once(parsed.filter(M.is_object(F.col("_v"))), ["msg_offset", *keep], M.decoded_fields(F.col("_v")))
+    v = F.col("_v")
+    rows = _once(parsed, ["msg_offset", *keep], [M.is_object(v).alias("_obj"), *M.decoded_fields(v)])
+    return rows.filter(F.col("_obj")).drop("_obj")
 
 
 def conform(log: DataFrame) -> DataFrame:
     """Object messages reduced to exactly the 28 record keys, every value as text."""
     parsed = log.select("msg_offset", M.parse_json("value").alias("_v"))
-    return _once(parsed.filter(M.is_object(F.col("_v"))), ["msg_offset"], M.text_fields(F.col("_v")))
+    v = F.col("_v")
+    rows = _once(parsed, ["msg_offset"], [M.is_object(v).alias("_obj"), *M.text_fields(v)])
+    return rows.filter(F.col("_obj")).drop("_obj")
 
 
 class MessageNotObjectError(ValueError):

@@ -324,3 +324,21 @@ def posttest_regression(target: DataFrame) -> DataFrame:
         "staff_type", "n", "intercept", "slope",
         F.when(F.col("_vy") > 0, F.col("_r") * F.col("_r")).cast("double").alias("r2"),
     )
+
+
+def province_training_funnel(records: DataFrame) -> DataFrame:
+    """Per province code and financial year: registrations, and how many sat and passed each stage.
+
+    Counted once per registration, however many test rows the extract joined to it.
+    """
+    per_reg = records.groupBy(S.KEY, "isocode", "financialyear").agg(
+        F.max(F.col("pretestdate").isNotNull().cast("int")).alias("_pre"),
+        F.max(F.col("posttestdate").isNotNull().cast("int")).alias("_post"),
+        F.max((F.col("posttestdate").isNotNull() & (F.col("posttestscore") >= 8)).cast("int")).alias("_pass"),
+    )
+    return per_reg.groupBy("isocode", "financialyear").agg(
+        rows().alias("registrations"),
+        F.sum("_pre").cast("bigint").alias("with_pre"),
+        F.sum("_post").cast("bigint").alias("with_post"),
+        F.sum("_pass").cast("bigint").alias("passed_post"),
+    )

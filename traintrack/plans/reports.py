@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from traintrack.operators import approx as A
+from traintrack.operators import extract as X
 from traintrack.operators import identity as I
 from traintrack.operators import models as M
 from traintrack.operators import reports as R
@@ -172,3 +173,8 @@ def item_response_calibration(spark: SparkSession, source_dir: str, rounds: int
     """Item difficulties (logits, centred on zero) fitted jointly with trainee abilities."""
     items, _ = M.rasch_calibration(M.responses(_tests(_s(spark, source_dir))), rounds)
     return items
+
+
+def province_training_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Registrations per province code and year that sat the pre-test, the post-test, and passed it."""
+    return R.province_training_funnel(X.training_records_from(_s(spark, source_dir)))
