@@ -121,3 +121,15 @@ def test_audit_columns(spark):
     for r in audit.collect():
         assert r.updated_at == now
         assert r.inserted_at == (stored[r.staffid] if r.staffid in stored else now)
+
+
+def test_strict_loader_refuses_a_batch_with_rejects(spark, tmp_path):
+    from traintrack.streaming.loader import RejectedMessageError, UpsertBatches
+
+    store = TargetStore(spark, str(tmp_path / "t"))
+    store.create()
+    upsert = UpsertBatches(store, str(tmp_path / "rej"), str(tmp_path / "cnt"), strict=True)
+    log = load.Sources(spark, data_dir("sf0.001")).training_messages
+    with pytest.raises(RejectedMessageError):
+        upsert(log, 0)
+    assert store.read().count() == 0

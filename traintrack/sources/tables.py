@@ -60,6 +60,11 @@ def read_jdbc_table(
     )
 
 
+def write_jdbc_table(df: DataFrame, url: str, table: str, mode: str = "append", batch_size: int = 5000, properties: dict[str, str] | None = None) -> None:
+    """Writes rows to a relational table in batches of ``batch_size`` per statement."""
+    df.write.format("jdbc").options(url=url, dbtable=table, batchsize=str(batch_size), **(properties or {})).mode(mode).save()
+
+
 class Sources:
     """The tables of one source folder, read lazily with declared schemas."""
 
