@@ -128,7 +128,7 @@ def test_strict_loader_refuses_a_batch_with_rejects(spark, tmp_path):
 
     store = TargetStore(spark, str(tmp_path / "t"))
     store.create()
-    upsert = UpsertBatches(store, str(tmp_path / "rej"), str(tmp_path / "cnt"), strict=True)
+    upsert = UpsertBatches(store, str(tmp_path / "rej"), strict=True)
     log = load.Sources(spark, data_dir("sf0.001")).training_messages
     with pytest.raises(RejectedMessageError):
         upsert(log, 0)

@@ -96,28 +96,45 @@ def training_records(
     manager_post_test: DataFrame,
     exact_case: bool = False,
 ) -> DataFrame:
-    """The 28-column training record of every registration and test combination."""
-    base = registration_projection(registration, province, district, facility, stakeholders)
+    """The 28-column training record of every registration and test combination.
+
+    The test joins come first, on the registration id, so that only the
+    registration's own columns are shuffled; the small lookups are joined
+    afterwards on the map side and their names never cross the network.
+    """
     tests = {
         "pre_test": pre_test,
         "post_test": post_test,
         "manager_test": manager_test,
         "manager_post_test": manager_post_test,
     }
-    joined = base
+    joined = registration.withColumnRenamed("id", S.KEY)
     for table, df in tests.items():
         joined = joined.join(score_sittings(df, table, exact_case), S.KEY, "left")
+    r = joined.alias("r")
+    joined = (
+        r.join(province.alias("pr"), F.col("r.province_id") == F.col("pr.id"), "left")
+        .join(district.alias("d"), F.col("r.district_id") == F.col("d.id"), "left")
+        .join(facility.alias("f"), F.col("r.facility_id") == F.col("f.id"), "left")
+        .join(stakeholders.alias("s"), F.col("r.stakeholder_id") == F.col("s.id"), "left")
+    )
     return joined.select(
-        S.KEY,
-        D.full_name().alias("fullname"),
-        *PROJECTION_COLUMNS[1:],
-        D.financial_year().alias("financialyear"),
-        D.fiscal_quarter().alias("quarters"),
-        D.province_code().alias("isocode"),
+        F.col(f"r.{S.KEY}").alias(S.KEY),
+        D.full_name(F.col("r.first_name"), F.col("r.last_name")).alias("fullname"),
+        *[F.col(f"r.{c}") for c in ["reg_date", "decision", "training_type", "staff_type", "nrc", "sex", "age"]],
+        F.col("r.role").alias("job_role"),
+        *[F.col(f"r.{c}") for c in ["education", "used_smartcare", "currently_using"]],
+        F.col("s.stakeholder_name"),
+        F.col("f.facility_name"),
+        F.col("pr.province_name"),
+        F.col("d.district_name"),
+        D.financial_year(F.col("r.reg_date")).alias("financialyear"),
+        D.fiscal_quarter(F.col("r.reg_date")).alias("quarters"),
+        D.province_code(F.col("pr.province_name")).alias("isocode"),
         *[
             c
             for table, (date_col, score_col) in TEST_OUTPUTS.items()
-            for c in (F.col(date_col), F.coalesce(F.col(score_col), F.lit(0)).alias(score_col))
+            for c in (F.col(f"r.{date_col}"), F.coalesce(F.col(f"r.{score_col}"), F.lit(0)).alias(score_col))
         ],
     )
 
