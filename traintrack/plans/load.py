@@ -14,7 +14,6 @@ from traintrack.operators import extract as X
 from traintrack.operators import logstats as L
 from traintrack.operators import ordering as O
 from traintrack.operators import upsert as U
-from traintrack.plans.common import written
 from traintrack.session import run_dir, ts_literal
 from traintrack.sources.tables import Sources
 from traintrack.sources.target_store import TargetStore

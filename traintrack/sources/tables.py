@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from traintrack import schemas as S
 
@@ -136,10 +135,3 @@ def sql_type_name(dt) -> str:
     """SQL name of a Spark type, such as bigint, string or timestamp_ntz."""
     return dt.simpleString()
 
-
-def empty_like(spark: SparkSession, schema) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def lit_null(sql_type: str):
-    return F.lit(None).cast(sql_type)
