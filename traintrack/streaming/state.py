@@ -53,18 +53,26 @@ def expand_latest(state: DataFrame) -> DataFrame:
 def hourly_counts(raw_stream: DataFrame, lateness: str = "7 days") -> DataFrame:
     """Messages and decodable messages per hour of msg_timestamp, late ones tolerated up to ``lateness``.
 
-    Watermarks need a zoned timestamp; the zone-less time is read in the
-    session zone and the window bounds are turned back the same way.
+    Watermarks need a zoned timestamp. The zone-less time is turned into the
+    instant with the same UTC wall time by plain arithmetic on microseconds,
+    and the window bounds are turned back the same way, so the hours do not
+    depend on the session's time zone.
     """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+    def to_ntz(instant: F.Column) -> F.Column:
+        return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+
     decodable = M.is_object(M.parse_json("value")).cast("bigint")
+    micros = F.timestamp_diff("MICROSECOND", epoch, F.col("msg_timestamp"))
     return (
-        raw_stream.withColumn("_event", F.col("msg_timestamp").cast("timestamp"))
+        raw_stream.withColumn("_event", F.timestamp_micros(micros))
         .withWatermark("_event", lateness)
         .groupBy(F.window("_event", "1 hour"))
         .agg(F.count(F.lit(1)).alias("messages"), F.sum(decodable).alias("decodable"))
         .select(
-            F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-            F.col("window.end").cast("timestamp_ntz").alias("window_end"),
+            to_ntz(F.col("window.start")).alias("window_start"),
+            to_ntz(F.col("window.end")).alias("window_end"),
             "messages",
             "decodable",
         )
