@@ -14,9 +14,15 @@ INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
 def timestamp_text(c: Column) -> Column:
-    """Zone-less timestamp text: 'yyyy-MM-dd HH:mm:ss' plus '.ffffff' only when the fraction is not zero."""
-    full = F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    return F.regexp_replace(full, r"\.000000$", "")
+    """Zone-less timestamp text: 'yyyy-MM-dd HH:mm:ss' plus '.ffffff' only when the fraction is not zero.
+
+    Built from the zone-less value's own text, which, unlike date formatting,
+    never passes through the session time zone.
+    """
+    text = c.cast("timestamp_ntz").cast("string")
+    frac = F.regexp_extract(text, r"\.([0-9]+)$", 1)
+    whole = F.regexp_replace(text, r"\.[0-9]+$", "")
+    return F.when(frac == "", whole).otherwise(F.concat(whole, F.lit("."), F.rpad(frac, 6, "0")))
 
 
 def encode_json(df: DataFrame, columns: list[str] | None = None) -> Column:
