@@ -11,7 +11,7 @@ from traintrack.functions import messages as M
 from traintrack.operators import extract as X
 from traintrack.operators import ordering as O
 from traintrack.plans.common import log, written
-from traintrack.session import run_dir
+from traintrack.session import run_dir, ts_literal
 from traintrack.sources.message_log import append_log, max_offset, read_log
 from traintrack.sources.tables import Sources, sql_type_name
 
@@ -144,13 +144,16 @@ def source_schema_check(spark: SparkSession, source_dir: str, stop_on_failure: b
 
 
 def publish(records: DataFrame, existing_log: DataFrame) -> DataFrame:
-    """Records as log messages numbered on from the log's highest offset, in registration order."""
+    """Records as log messages numbered on from the log's highest offset, in registration order.
+
+    Every message of one publish carries the same UTC publish time.
+    """
     start = max_offset(existing_log) + 1
     ranked = O.order_by_registration(records)
     return ranked.select(
         (F.col("rank") - 1 + F.lit(start)).cast("bigint").alias("msg_offset"),
         F.lit(0).cast("int").alias("msg_partition"),
-        F.localtimestamp().alias("msg_timestamp"),
+        ts_literal().alias("msg_timestamp"),
         M.encode_json(ranked, S.RECORD_COLUMNS).alias("value"),
     )
 
