@@ -59,6 +59,17 @@ def read_jdbc_table(
     )
 
 
+def read_jdbc_query(spark: SparkSession, url: str, sql_text: str, properties: dict[str, str] | None = None) -> DataFrame:
+    """Runs a query in the source database itself (its own dialect) and reads the result.
+
+    The database does the joins; use it when the sources should not be
+    copied out first. The read is a single connection, so prefer
+    :func:`read_jdbc_table` for large tables joined in Spark.
+    """
+    props = {"preferTimestampNTZ": "true", **(properties or {})}
+    return spark.read.format("jdbc").options(url=url, query=sql_text, **props).load()
+
+
 def write_jdbc_table(df: DataFrame, url: str, table: str, mode: str = "append", batch_size: int = 5000, properties: dict[str, str] | None = None) -> None:
     """Writes rows to a relational table in batches of ``batch_size`` per statement."""
     df.write.format("jdbc").options(url=url, dbtable=table, batchsize=str(batch_size), **(properties or {})).mode(mode).save()
