@@ -25,3 +25,14 @@ def test_schema_check_reports_each_problem(spark, tmp_path):
     with pytest.raises(ValueError, match="source schema check failed"):
         extract.source_schema_check(spark, str(src), stop_on_failure=True)
     assert all(r.status == "ok" for r in extract.source_schema_check(spark, good).collect())
+
+
+def test_extract_stops_on_a_broken_source(spark, tmp_path):
+    good = data_dir("sf0.001")
+    src = tmp_path / "src"
+    for name in ["province", "district", "facility", "stakeholders", "pre_test", "post_test", "manager_test", "manager_post_test"]:
+        spark.read.parquet(f"{good}/{name}.parquet").write.parquet(str(src / f"{name}.parquet"))
+    # A made-up registration table without its reg_date column.
+    spark.read.parquet(f"{good}/registration.parquet").drop("reg_date").write.parquet(str(src / "registration.parquet"))
+    with pytest.raises(ValueError, match="reg_date"):
+        extract.training_records_extract(spark, str(src))

@@ -16,8 +16,16 @@ from traintrack.sources.message_log import append_log, max_offset, read_log
 from traintrack.sources.tables import Sources, sql_type_name
 
 
-def training_records_extract(spark: SparkSession, source_dir: str, exact_case: bool = False) -> DataFrame:
-    """The 28-column training record of every registration, written to a folder and read back."""
+def training_records_extract(
+    spark: SparkSession, source_dir: str, exact_case: bool = False, check_schema: bool = True
+) -> DataFrame:
+    """The 28-column training record of every registration, written to a folder and read back.
+
+    With ``check_schema`` the sources' stored schemas are checked first, and a
+    missing or mistyped column stops the extract before any data is read.
+    """
+    if check_schema:
+        source_schema_check(spark, source_dir, stop_on_failure=True)
     records = X.training_records_from(Sources(spark, source_dir), exact_case)
     return written(records, f"{run_dir(spark, 'training_records_extract')}/records")
 
