@@ -27,26 +27,29 @@ def connected_components(registration: DataFrame, max_rounds: int = 50) -> DataF
 
     Labels spread by alternating minimum steps over the (id, link) bipartite
     graph: each link takes the least label of its ids, each id the least label
-    of its links, until no label changes. Every step is a partially aggregated
-    group-by, so a link shared by very many ids is combined map-side. Each
-    round's labels are checkpointed to keep lineage short.
+    of its links. Every step is a partially aggregated group-by, so a link
+    shared by very many ids is combined map-side. Labels only ever fall, so a
+    round that leaves their sum unchanged changed none, and the loop stops.
+    Each round's labels are checkpointed to keep lineage short; ids without
+    any link are clusters of one.
     """
     links = identity_links(registration).checkpoint(eager=True)
-    labels = registration.select("id", F.col("id").alias("label"))
+    labels = links.select("id").distinct().select("id", F.col("id").alias("label")).checkpoint(eager=True)
+    total = labels.agg(F.sum("label")).first()[0]
     for _ in range(max_rounds):
         link_label = links.join(labels, "id").groupBy("link").agg(F.min("label").alias("label"))
-        via_links = links.join(link_label, "link").groupBy("id").agg(F.min("label").alias("_l"))
-        new = labels.join(via_links, "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("_l"), F.col("label"))).alias("label"), F.col("label").alias("_old")
-        ).checkpoint(eager=True)
-        changed = new.filter(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new.select("id", "label")
-        if changed == 0:
+        labels = links.join(link_label, "link").groupBy("id").agg(F.min("label").alias("label")).checkpoint(eager=True)
+        new_total = labels.agg(F.sum("label")).first()[0]
+        if new_total == total:
             break
+        total = new_total
     else:
         raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(rows().alias("cluster_size"))
-    return labels.join(sizes, "label").select(
+    every = registration.select("id").join(labels, "id", "left").select(
+        "id", F.coalesce(F.col("label"), F.col("id")).alias("label")
+    )
+    sizes = every.groupBy("label").agg(rows().alias("cluster_size"))
+    return every.join(sizes, "label").select(
         F.col("id").alias("staffid"), F.col("label").alias("cluster_id"), "cluster_size"
     )
 
