@@ -79,6 +79,20 @@ def hourly_counts(raw_stream: DataFrame, lateness: str = "7 days") -> DataFrame:
     )
 
 
+def plain_hourly_counts(log: DataFrame) -> DataFrame:
+    """Messages and decodable messages per hour of msg_timestamp, for a batch of the log."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    micros = F.timestamp_diff("MICROSECOND", epoch, F.col("msg_timestamp"))
+    hour_us = 3_600_000_000
+    start = F.timestamp_add("MICROSECOND", F.floor(micros / hour_us) * hour_us, epoch)
+    decodable = M.is_object(M.parse_json("value")).cast("bigint")
+    return (
+        log.groupBy(start.alias("window_start"))
+        .agg(F.count(F.lit(1)).alias("messages"), F.sum(decodable).alias("decodable"))
+        .select("window_start", F.timestamp_add("HOUR", F.lit(1), F.col("window_start")).alias("window_end"), "messages", "decodable")
+    )
+
+
 def quarantined(raw_stream: DataFrame) -> DataFrame:
     """Messages that cannot be loaded, with 'unparsable' or the first failed check as reason."""
     parsed = raw_stream.select("msg_offset", "msg_timestamp", "value", M.parse_json("value").alias("_v"))
