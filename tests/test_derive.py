@@ -64,3 +64,19 @@ def test_nrc_digits_and_folding(spark):
     assert [r[0] for r in df.select(D.nrc_digits()).collect()] == ["123456781"] * 3 + [None, None]
     df = spark.createDataFrame([("  Mupe   Rural  HC ",)], "n string")
     assert df.select(D.fold_spaces(F.col("n"))).first()[0] == "mupe rural hc"
+
+
+def test_exact_case_scoring_never_scores_higher(spark):
+    from tests.conftest import data_dir
+    from traintrack.plans import extract
+
+    src = data_dir("odd")
+    loose = extract.pretest_score(spark, src).collect()
+    exact = extract.pretest_score(spark, src, exact_case=True).collect()
+    assert len(loose) == len(exact)
+    by_key = {}
+    for r in loose:
+        by_key.setdefault((r.staffid, r.pretestdate), []).append(r.pretestscore)
+    for r in exact:
+        assert r.pretestscore <= max(by_key[(r.staffid, r.pretestdate)])
+    assert sum(r.pretestscore for r in exact) < sum(r.pretestscore for r in loose)
