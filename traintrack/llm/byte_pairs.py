@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from traintrack.llm.texts import per_batch, read_documents, tokenizer_path
 
 TOKENIZER = "byte_bpe_50k.json"
-KEPT_PAIRS = 500_000
-KEPT_WORDS = 1_000_000
+KEPT_PAIRS = 300_000
+KEPT_WORDS = 300_000
 # The split pattern of byte-level tokenizers: contractions, letters, digits, other signs, white space.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
