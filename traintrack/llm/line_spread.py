@@ -61,7 +61,7 @@ def drop_spread_lines(docs: DataFrame, least_sites: int = LEAST_SITES) -> DataFr
     """
     docs = docs.drop("n_removed_lines")
     removed = stored(spread_lines(docs, least_sites), "line_spread").select(F.col("doc_id").alias("of_doc"), F.col("places").alias("gone_places"))
-    joined = docs.join(removed, F.col("doc_id") == F.col("of_doc"), "left")
+    joined = docs.join(removed.hint("merge"), F.col("doc_id") == F.col("of_doc"), "left")
     left = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("gone_places", i))
     text = F.when(F.col("gone_places").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
     count = F.when(F.col("gone_places").isNull(), 0).otherwise(F.size("gone_places"))

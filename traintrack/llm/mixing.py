@@ -126,7 +126,7 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     """The mixed corpus: every document as many times as the mix takes it."""
     copies = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("mix_copies")).filter("mix_copies > 0")
     copies = stored(copies, "mixing").withColumnRenamed("doc_id", "mix_doc_id")
-    repeated = docs.join(copies, F.col("doc_id") == F.col("mix_doc_id"))
+    repeated = docs.join(copies.hint("merge"), F.col("doc_id") == F.col("mix_doc_id"))
     return repeated.withColumn("mix_copies", F.explode(F.sequence(F.lit(1).cast("long"), "mix_copies"))).select(*docs.columns)
 
 

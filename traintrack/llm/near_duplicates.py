@@ -205,7 +205,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """The documents without all but one, the least doc_id, of each near-duplicate group."""
     dropped = near_duplicates(docs).filter(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(stored(dropped, "near_duplicates"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(stored(dropped, "near_duplicates").hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:

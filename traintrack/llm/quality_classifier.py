@@ -90,7 +90,7 @@ def classify_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def drop_poor_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the classifier keeps."""
     poor = classify_quality(docs, labels).filter(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(stored(poor, "quality_classifier"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(stored(poor, "quality_classifier").hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def classified_documents(spark: SparkSession, source_dir: str) -> DataFrame:
