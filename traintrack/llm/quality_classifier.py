@@ -33,7 +33,7 @@ def text_evidence(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, site, section, evidence): log-odds that the text alone is good.
 
     A logistic regression on the presence of frequent terms, fitted on at most
-    MOST_LABELLED labelled documents. Good means quality 1 and toxic 0.
+    MOST_LABELLED labelled documents with an L1 penalty, as few terms matter. Good means quality 1 and toxic 0.
     """
     good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
     chosen = labels.filter("quality is not null").select("doc_id", good.cast("double").alias("label"))
@@ -44,7 +44,7 @@ def text_evidence(docs: DataFrame, labels: DataFrame) -> DataFrame:
         return rows.select("doc_id", "site", "section", F.lit(0.0).alias("evidence"))
     counter = CountVectorizer(inputCol="terms", outputCol="features", binary=True, minDF=LEAST_DOCUMENTS, vocabSize=VOCABULARY)
     counted = counter.fit(sample)
-    model = LogisticRegression(regParam=0.003, maxIter=60).fit(counted.transform(sample).select("features", "label"))
+    model = LogisticRegression(regParam=0.003, elasticNetParam=1.0, maxIter=60).fit(counted.transform(sample).select("features", "label"))
     scored = model.transform(counted.transform(rows.withColumn("terms", _terms(F.col("text"))).drop("text")))
     return scored.select("doc_id", "site", "section", vector_to_array("rawPrediction")[1].alias("evidence"))
 
