@@ -2,6 +2,7 @@
 
 from tests.conftest import data_dir
 from traintrack.operators import identity as I
+from traintrack.operators.components import connected_components
 from traintrack.sources.tables import Sources
 
 
@@ -36,7 +37,7 @@ def test_near_duplicates_on_made_up_names(spark):
 
 def test_clusters_match_union_find(spark):
     reg = Sources(spark, data_dir("odd")).registration
-    got = {r.staffid: (r.cluster_id, r.cluster_size) for r in I.connected_components(reg).collect()}
+    got = {r.staffid: (r.cluster_id, r.cluster_size) for r in I.identity_clusters(reg).collect()}
     parent = {}
 
     def find(x):
@@ -64,3 +65,10 @@ def test_clusters_match_union_find(spark):
             want[i] = (min(group), len(group))
     assert got == want
     assert any(size > 1 for _, size in want.values())
+
+
+def test_long_chains_and_great_ids_are_one_component(spark):
+    start = 2**61
+    edges = spark.range(3000).selectExpr(f"id + {start} AS a", f"id + {start + 1} AS b")
+    got = connected_components(edges).collect()
+    assert len(got) == 3001 and {r.component for r in got} == {start}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from traintrack import schemas as S
+from traintrack.functions import messages as M
 from traintrack.operators import decode as C
 from traintrack.plans import load
 from traintrack.sources.tables import Sources
@@ -127,3 +128,18 @@ def test_schema_drift_matches_python(spark):
                 expected[(k, "missing")] = expected.get((k, "missing"), 0) + 1
     got = {(r.member, r.kind): r.messages for r in load.schema_drift_keys(spark, src).collect()}
     assert got == expected
+
+
+def test_only_one_complete_object_is_a_record(spark):
+    # Made-up messages, most of them deliberately broken.
+    good = ['{"staffid": 1}', "{}", ' {"staffid": "5", "other": [1, {"a": 2}]} ']
+    bad = ['{"staffid": 1} trailing', '{"staffid": 1}}', '{"staffid": 1} {"staffid": 2}', '{"staffid": 1},{"staffid": 2}',
+           '{"staffid": NaN}', "[1]", '[{"staffid": 1}]', '{"staffid": 1', "", "null", "5", None]
+    rows = spark.createDataFrame([(v, v in good) for v in good + bad], "value string, good boolean")
+    got = rows.select("value", "good", M.is_object(M.parse_json("value")).alias("parsed")).collect()
+    assert [r.value for r in got if r.parsed != r.good] == []
+
+
+def test_a_final_line_feed_is_no_part_of_a_date_or_number(spark):
+    row = spark.createDataFrame([("2024-01-02\n", "5\n")], "d string, i string")
+    assert tuple(row.select(M.parse_timestamp("d"), M.integer_from_text(F.col("i"), "int")).first()) == (None, None)

@@ -9,8 +9,8 @@ from pyspark.sql import types as T
 from traintrack import schemas as S
 
 # A date text the target accepts: a date, or a date and time with up to six fraction digits.
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?$"
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?\z"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def timestamp_text(c: Column) -> Column:
@@ -38,26 +38,30 @@ def encode_json(df: DataFrame, columns: list[str] | None = None) -> Column:
     return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
 
 
-CORRUPT = "_corrupt_record"
+END = "_end"
 
-# Every record field read as text, plus the column that flags text that is not one JSON object.
-_TEXT_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in S.RECORD_COLUMNS] + [T.StructField(CORRUPT, T.StringType())])
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
+# Every record field read as text, plus a member that only the closing mark has.
+_TEXT_SCHEMA = T.ArrayType(T.StructType([T.StructField(n, T.StringType()) for n in [*S.RECORD_COLUMNS, END]]))
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_json(value: str | Column = "value") -> Column:
     """The message parsed once into a struct of the 28 record fields as text.
 
     Strings come through as given; numbers, booleans and nested values as
-    their JSON text. Text that is not one JSON object is flagged in the
-    corrupt-record field; NULL or empty text gives a NULL struct.
+    their JSON text. Anything but one complete JSON object gives a NULL struct.
+    The text is parsed as the first of two array elements, the second a closing
+    mark, so text after the object or a second object can't pass unseen.
     """
-    return F.from_json(F.col(value) if isinstance(value, str) else value, _TEXT_SCHEMA, _JSON_OPTIONS)
+    text = F.col(value) if isinstance(value, str) else value
+    marked = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END}":"1"}}]')), _TEXT_SCHEMA, _JSON_OPTIONS)
+    whole = F.transform(F.array(marked), lambda m: F.when((F.size(m) == 2) & (F.get(m, F.lit(1))[END] == "1"), F.get(m, F.lit(0))))
+    return F.get(whole, F.lit(0))
 
 
 def is_object(r: Column) -> Column:
     """True when the message was one JSON object, ``{}`` included."""
-    return F.coalesce(r.isNotNull() & r.getField(CORRUPT).isNull(), F.lit(False))
+    return r.isNotNull()
 
 
 def member_text(r: Column, name: str) -> Column:

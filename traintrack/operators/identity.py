@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from traintrack.functions import derive as D
+from traintrack.operators.components import connected_components
+
 
 def rows() -> F.Column:
     """Row count aggregate."""
@@ -22,29 +24,16 @@ def identity_links(registration: DataFrame) -> DataFrame:
     return by_nrc.unionByName(by_name).filter(F.col("link").isNotNull())
 
 
-def connected_components(registration: DataFrame, max_rounds: int = 50) -> DataFrame:
+def identity_clusters(registration: DataFrame) -> DataFrame:
     """Clusters of registrations linked transitively; cluster_id is the least id.
 
-    Labels spread by alternating minimum steps over the (id, link) bipartite
-    graph: each link takes the least label of its ids, each id the least label
-    of its links. Every step is a partially aggregated group-by, so a link
-    shared by very many ids is combined map-side. Labels only ever fall, so a
-    round that leaves their sum unchanged changed none, and the loop stops.
-    Each round's labels are checkpointed to keep lineage short; ids without
-    any link are clusters of one.
+    Each link ties its ids to the least of them, so a link shared by very many
+    ids gives one edge for each. Ids without any link are clusters of one.
     """
-    links = identity_links(registration).checkpoint(eager=True)
-    labels = links.select("id").distinct().select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    total = labels.agg(F.sum("label")).first()[0]
-    for _ in range(max_rounds):
-        link_label = links.join(labels, "id").groupBy("link").agg(F.min("label").alias("label"))
-        labels = links.join(link_label, "link").groupBy("id").agg(F.min("label").alias("label")).checkpoint(eager=True)
-        new_total = labels.agg(F.sum("label")).first()[0]
-        if new_total == total:
-            break
-        total = new_total
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    links = identity_links(registration)
+    hubs = links.groupBy("link").agg(F.min("id").alias("hub"))
+    edges = links.join(hubs, "link").select(F.col("id").alias("a"), F.col("hub").alias("b"))
+    labels = connected_components(edges).select(F.col("node").alias("id"), F.col("component").alias("label"))
     every = registration.select("id").join(labels, "id", "left").select(
         "id", F.coalesce(F.col("label"), F.col("id")).alias("label")
     )

@@ -151,12 +151,12 @@ def source_schema_check(spark: SparkSession, source_dir: str, stop_on_failure: b
     return result
 
 
-def publish(records: DataFrame, existing_log: DataFrame) -> DataFrame:
+def publish(records: DataFrame, last_offset: int) -> DataFrame:
     """Records as log messages numbered on from the log's highest offset, in registration order.
 
     Every message of one publish carries the same UTC publish time.
     """
-    start = max_offset(existing_log) + 1
+    start = last_offset + 1
     ranked = O.order_by_registration(records)
     return ranked.select(
         (F.col("rank") - 1 + F.lit(start)).cast("bigint").alias("msg_offset"),
@@ -167,11 +167,16 @@ def publish(records: DataFrame, existing_log: DataFrame) -> DataFrame:
 
 
 def raw_publish(spark: SparkSession, source_dir: str, log_dir: str | None = None) -> DataFrame:
-    """Appends every training record as a JSON message to the raw log; returns the appended messages."""
+    """Appends every training record as a JSON message to the raw log; returns the appended messages.
+
+    ``log_dir`` names an existing log; without it, a copy of the source's log is continued.
+    """
     s = Sources(spark, source_dir)
-    messages = publish(X.training_records_from(s), s.training_messages)
-    log_dir = log_dir or f"{run_dir(spark, 'raw_publish')}/raw_log"
-    append_log(messages, log_dir)
-    sent = read_log(spark, log_dir).filter(F.col("msg_offset") > max_offset(s.training_messages))
+    if log_dir is None:
+        log_dir = f"{run_dir(spark, 'raw_publish')}/raw_log"
+        append_log(s.training_messages, log_dir)
+    last = max_offset(read_log(spark, log_dir))
+    append_log(publish(X.training_records_from(s), last), log_dir)
+    sent = read_log(spark, log_dir).filter(F.col("msg_offset") > last)
     log.info("raw_publish sent %d messages", sent.count())
     return sent.select("msg_offset", "msg_partition", "value")

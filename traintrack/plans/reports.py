@@ -142,7 +142,7 @@ def stratified_sample(spark: SparkSession, source_dir: str, fraction: float = 0.
 
 
 def staff_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
-    return I.connected_components(_s(spark, source_dir).registration)
+    return I.identity_clusters(_s(spark, source_dir).registration)
 
 
 def near_duplicate_names(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,12 +7,8 @@ the newest row per key, so a replayed batch only repeats rows it already wrote.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from traintrack import schemas as S
 from traintrack.functions import messages as M
@@ -102,36 +98,19 @@ def quarantined(raw_stream: DataFrame) -> DataFrame:
     return rows.select("msg_offset", "msg_timestamp", "value", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
-FIRST_SEEN_SCHEMA = "msg_offset BIGINT, msg_timestamp TIMESTAMP_NTZ, value STRING"
-
-
 def first_payloads(raw_stream: DataFrame) -> DataFrame:
-    """Each distinct non-NULL payload once, as its lowest-offset message; state is keyed by a payload digest."""
-
-    def first_sighting(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        # Defined here so that it is shipped to the workers by value.
-        best = None
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            row = pdf.loc[pdf["msg_offset"].idxmin()]
-            if best is None or row["msg_offset"] < best["msg_offset"]:
-                best = row
-        if state.exists or best is None:
-            return
-        state.update((int(best["msg_offset"]),))
-        yield pd.DataFrame(
-            {"msg_offset": [int(best["msg_offset"])], "msg_timestamp": [best["msg_timestamp"]], "value": [best["value"]]}
-        )
+    """Per digest of a non-NULL payload, its message with the lowest offset seen so far.
 
+    The minimum does not depend on how the log is cut into batches, and copies
+    of one payload are combined before they are shuffled.
+    """
     keyed = raw_stream.filter(F.col("value").isNotNull()).withColumn("_digest", F.sha2(F.col("value"), 256))
-    return keyed.groupBy("_digest").applyInPandasWithState(
-        first_sighting,
-        outputStructType=FIRST_SEEN_SCHEMA,
-        stateStructType="first_offset BIGINT",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    return keyed.groupBy("_digest").agg(F.min(F.struct("msg_offset", "msg_timestamp", "value")).alias("_first"))
+
+
+def expand_first(updates: DataFrame) -> DataFrame:
+    """The first message of each payload from all updates written."""
+    return updates.groupBy("_digest").agg(F.min("_first").alias("_first")).select("_first.*")
 
 
 def period_versions(raw_stream: DataFrame) -> DataFrame:
