@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from traintrack.llm.texts import per_batch, read_documents, tokenizer_path
 
 TOKENIZER = "byte_bpe_50k.json"
-KEPT_PAIRS = 300_000
-KEPT_WORDS = 300_000
+KEPT_PAIRS = 150_000
+KEPT_WORDS = 150_000
 # The split pattern of byte-level tokenizers: contractions, letters, digits, other signs, white space.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -68,8 +68,6 @@ class MergeAutomaton:
         for label in self.arc:
             self.reach[label[:3]] = max(self.reach.get(label[:3], 0), len(label))
         self.packed = [vocabulary[name].to_bytes(4, "little") for name in names]
-        self.label = {i: t.encode() for t, i in self.special.items()}
-        self.label |= {vocabulary[names[n]]: label for label, n in self.arc.items()}
 
     def _follows(self, x: int, y: int, before: int) -> bool:
         """Whether the automaton of the gadgets made before ``before`` has an arc y after x."""
@@ -146,6 +144,14 @@ class Encoder(dict):
         )
 
 
+@lru_cache(maxsize=1)
+def arc_labels(tokenizer: str) -> dict[int, bytes]:
+    """The bytes that each token id stands for; decoding needs no more of the automaton."""
+    config, byte = json.loads(tokenizer), byte_of_character()
+    special = {t["id"]: t["content"].encode() for t in config["added_tokens"]}
+    return {i: bytes(byte[c] for c in name) for name, i in config["model"]["vocab"].items() if i not in special} | special
+
+
 @lru_cache(maxsize=1)
 def encoder_of(tokenizer: str) -> Encoder:
     """The encoder of a tokenizer, kept from task to task."""
@@ -171,7 +177,7 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """(doc_id, tokens, text): the labels of the tokens' arcs in a row, special tokens included."""
 
     def prepare():
-        label = encoder_of(tokenizer).automaton.label.__getitem__
+        label = arc_labels(tokenizer).__getitem__
 
         def text(tokens: bytes | None) -> str:
             return b"".join(map(label, np.frombuffer(tokens or b"", "<u4").tolist())).decode("utf-8", "replace")
