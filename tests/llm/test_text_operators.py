@@ -86,6 +86,9 @@ def test_encoding_equals_the_library(docs, empty):
     for r in byte_pairs.tokenize_documents(docs).collect():
         assert [int.from_bytes(r.tokens[k : k + 4], "little") for k in range(0, len(r.tokens), 4)] == want[r.doc_id]
         assert r.text == library.decode(want[r.doc_id], skip_special_tokens=False)
+    tokenizer = byte_pairs.read_tokenizer()
+    decoded = byte_pairs.decode(byte_pairs.encode(docs, tokenizer), tokenizer).collect()
+    assert all(r.text == library.decode(want[r.doc_id], skip_special_tokens=False) for r in decoded)
     assert byte_pairs.tokenize_documents(empty).count() == 0
 
 

@@ -15,6 +15,7 @@ from traintrack.llm.texts import per_batch, read_documents, tokenizer_path
 TOKENIZER = "byte_bpe_50k.json"
 KEPT_PAIRS = 150_000
 KEPT_WORDS = 150_000
+ROWS_AT_ONCE = 500
 # The split pattern of byte-level tokenizers: contractions, letters, digits, other signs, white space.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -152,6 +153,11 @@ def arc_labels(tokenizer: str) -> dict[int, bytes]:
     return {i: bytes(byte[c] for c in name) for name, i in config["model"]["vocab"].items() if i not in special} | special
 
 
+def text_of(tokens: bytes | None, labels: dict[int, bytes]) -> str:
+    """The labels of packed token ids in a row."""
+    return b"".join(map(labels.__getitem__, np.frombuffer(tokens or b"", "<u4").tolist())).decode("utf-8", "replace")
+
+
 @lru_cache(maxsize=1)
 def encoder_of(tokenizer: str) -> Encoder:
     """The encoder of a tokenizer, kept from task to task."""
@@ -177,13 +183,11 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """(doc_id, tokens, text): the labels of the tokens' arcs in a row, special tokens included."""
 
     def prepare():
-        label = arc_labels(tokenizer).__getitem__
-
-        def text(tokens: bytes | None) -> str:
-            return b"".join(map(label, np.frombuffer(tokens or b"", "<u4").tolist())).decode("utf-8", "replace")
-
+        labels = arc_labels(tokenizer)
         return lambda batch: {
-            "doc_id": batch["doc_id"], "tokens": batch["tokens"], "text": [text(t) for t in batch["tokens"].to_pylist()]
+            "doc_id": batch["doc_id"],
+            "tokens": batch["tokens"],
+            "text": [text_of(t, labels) for t in batch["tokens"].to_pylist()],
         }
 
     return per_batch(encoded.select("doc_id", "tokens"), prepare, "doc_id long, tokens binary, text string")
@@ -196,10 +200,28 @@ def read_tokenizer(name: str = TOKENIZER, folder: str | None = None) -> str:
 
 
 def tokenize_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
-    """(doc_id, n_tokens, tokens, text): documents ready for training, with the text that the tokens give back."""
+    """(doc_id, n_tokens, tokens, text): documents ready for training, with the text that the tokens give back.
+
+    Does what ``encode`` and then ``decode`` do, in one pass and with half the Python workers.
+    """
     tokenizer = read_tokenizer(folder=folder)
-    decoded = decode(encode(docs, tokenizer), tokenizer)
-    return decoded.select("doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), "tokens", "text")
+
+    def prepare():
+        encoder, labels = encoder_of(tokenizer), arc_labels(tokenizer)
+
+        def step(batch):
+            tokens = [encoder.encode(t) for t in batch["text"].to_pylist()]
+            return {
+                "doc_id": batch["doc_id"],
+                "n_tokens": [len(t) // 4 for t in tokens],
+                "tokens": tokens,
+                "text": [text_of(t, labels) for t in tokens],
+            }
+
+        return step
+
+    schema = "doc_id long, n_tokens long, tokens binary, text string"
+    return per_batch(docs.select(F.col("doc_id").cast("long"), "text"), prepare, schema, ROWS_AT_ONCE)
 
 
 def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -34,14 +34,20 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def per_batch(rows: DataFrame, prepare: Callable[[], Callable[[pa.RecordBatch], dict]], schema: str) -> DataFrame:
-    """Runs ``prepare()`` once per task and its result on each Arrow batch, giving columns by name."""
+def per_batch(
+    rows: DataFrame, prepare: Callable[[], Callable[[pa.RecordBatch], dict]], schema: str, at_once: int | None = None
+) -> DataFrame:
+    """Runs ``prepare()`` once per task and its result on each Arrow batch, giving columns by name.
+
+    Batches are cut into pieces of ``at_once`` rows if that is given, which holds less in memory.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = prepare()
         for batch in batches:
-            if batch.num_rows:
-                yield pa.RecordBatch.from_pydict(step(batch))
+            size = at_once or max(batch.num_rows, 1)
+            for start in range(0, batch.num_rows, size):
+                yield pa.RecordBatch.from_pydict(step(batch.slice(start, size)))
 
     return rows.mapInArrow(run, schema)
 
