@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from traintrack import schemas as S
+from traintrack.operators import decode as C
 from traintrack.operators import upsert as U
 from traintrack.plans import load
 from traintrack.session import ts_literal
 from traintrack.sources.target_store import TargetStore
+from traintrack.streaming.loader import RejectedMessageError, UpsertBatches, fold_changes, rejected_messages
 
 T1, T2, T3 = "2026-01-01 00:00:01", "2026-01-02 00:00:02", "2026-01-03 00:00:03"
 
@@ -30,12 +32,11 @@ def empty_target(spark):
     return spark.createDataFrame([], S.target_schema())
 
 
-@pytest.mark.parametrize("bounded", [False, True])
-def test_merge_example(spark, bounded):
+def test_merge_example(spark):
     b1 = U.latest_per_key(batch(spark, [(1, "Ann"), (2, "Bo"), (1, "Anne"), (4, "Di")], 0))
     b2 = U.latest_per_key(batch(spark, [(2, None), (3, "Cy"), (4, "Di")], 10))
-    t = U.merge_records(empty_target(spark), b1, ts_literal(T1), bounded)
-    t = U.merge_records(t, b2, ts_literal(T2), bounded)
+    t = U.merge_records(empty_target(spark), b1, ts_literal(T1))
+    t = U.merge_records(t, b2, ts_literal(T2))
     got = {r.staffid: (r.fullname, str(r.inserted_at), str(r.updated_at)) for r in t.collect()}
     assert got == {
         1: ("Anne", T1, T1),
@@ -43,7 +44,7 @@ def test_merge_example(spark, bounded):
         3: ("Cy", T2, T2),
         4: ("Di", T1, T2),
     }
-    again = U.merge_records(U.merge_records(t, b1, ts_literal(T3), bounded), b2, ts_literal(T3), bounded)
+    again = U.merge_records(U.merge_records(t, b1, ts_literal(T3)), b2, ts_literal(T3))
     got2 = {r.staffid: (r.fullname, str(r.inserted_at), str(r.updated_at)) for r in again.collect()}
     assert got2 == {k: (v[0], v[1], T3) for k, v in got.items()}
 
@@ -124,12 +125,30 @@ def test_audit_columns(spark):
 
 
 def test_strict_loader_refuses_a_batch_with_rejects(spark, tmp_path):
-    from traintrack.streaming.loader import RejectedMessageError, UpsertBatches
-
-    store = TargetStore(spark, str(tmp_path / "t"))
-    store.create()
-    upsert = UpsertBatches(store, str(tmp_path / "rej"), strict=True)
+    upsert = UpsertBatches(str(tmp_path / "changes"), strict=True)
     log = load.Sources(spark, data_dir("sf0.001")).training_messages
     with pytest.raises(RejectedMessageError):
         upsert(log, 0)
-    assert store.read().count() == 0
+    assert not (tmp_path / "changes").exists()
+
+
+def test_repeated_batch_moves_only_update_times(spark, tmp_path):
+    store = TargetStore(spark, str(tmp_path / "t"))
+    store.create()
+    log = load.Sources(spark, data_dir("sf0.001")).training_messages.persist()
+    middle = log.agg(F.percentile_approx("msg_offset", 0.5)).first()[0]
+    first, second = log.filter(F.col("msg_offset") > middle), log.filter(F.col("msg_offset") <= middle)
+    changes = str(tmp_path / "changes")
+    for number, (batch, now) in enumerate([(first, T1), (second, T2), (second, T3)]):
+        UpsertBatches(changes, now=now)(batch, min(number, 1))
+    fold_changes(store, spark.read.parquet(changes))
+
+    checked = C.validated(C.curate(log)).select("msg_offset", "staffid", "valid").collect()
+    rejected = [r.msg_offset for r in rejected_messages(spark.read.parquet(changes)).collect()]
+    assert sorted(rejected) == sorted(r.msg_offset for r in checked if not r.valid)
+    early = {r.staffid for r in checked if r.valid and r.msg_offset > middle}
+    late = {r.staffid for r in checked if r.valid and r.msg_offset <= middle}
+    times = {r.staffid: (str(r.inserted_at), str(r.updated_at)) for r in store.read().collect()}
+    assert times == {k: (T1 if k in early else T2, T3 if k in late else T1) for k in early | late}
+    whole = U.latest_valid_per_key(C.validated(C.curate(log))).select("staffid", "fullname").collect()
+    assert {r.staffid: r.fullname for r in store.read().collect()} == {r.staffid: r.fullname for r in whole}
