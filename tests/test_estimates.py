@@ -1,6 +1,7 @@
 """Approximate statistics, samples and models against exact or held-out checks."""
 
 import collections
+import datetime as dt
 import math
 
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from traintrack.functions import derive as D
 from traintrack.operators import extract as X
+from traintrack.operators.models import answer_pattern_anomalies
 from traintrack.plans import reports
 from traintrack.sources.tables import Sources
 
@@ -81,7 +83,10 @@ def test_decision_classifier_on_held_out_rows(spark):
 
 
 def test_item_difficulty_orders_against_share_correct(spark):
-    items = reports.item_response_calibration(spark, data_dir("sf0.001"), rounds=8).collect()
+    rows = reports.item_response_calibration(spark, data_dir("sf0.001"), rounds=8).collect()
+    items = [r for r in rows if r.item is not None]
+    tests = [spark.read.parquet(f"{data_dir('sf0.001')}/{t}.parquet").select("id") for t in X.TEST_LABELS]
+    assert {r.staffid for r in rows if r.ability is not None} == {r.id for t in tests for r in t.collect()}
     pairs = [(a, b) for a in items for b in items if a.p_correct < b.p_correct - 0.02]
     agree = sum(1 for a, b in pairs if a.difficulty > b.difficulty)
     assert pairs and agree / len(pairs) >= 0.95
@@ -94,26 +99,19 @@ def test_facility_clusters_cover_each_facility_once(spark):
     assert {r.cluster for r in rows} <= {0, 1, 2}
 
 
-def test_answer_anomalies_match_plain_grouping(spark):
-    s = Sources(spark, data_dir("odd"))
-    facility = {r.id: r.facility_id for r in s.registration.collect()}
-    got = {(r.test, r.staffid, r.test_date, r.reason) for r in reports.answer_pattern_anomalies(spark, data_dir("odd")).collect()}
-    want = set()
-    for table, label in X.TEST_LABELS.items():
-        n = 10 if table in ("pre_test", "post_test") else 8
-        rows = [r for r in s.table(table).collect() if r.id in facility]
-        sheets = collections.Counter()
-        for r in rows:
-            sheet = tuple((r[f"answer_{i}"] or "").strip().upper() or None for i in range(1, n + 1))
-            if facility[r.id] is not None and r.test_date is not None:
-                sheets[(facility[r.id], r.test_date.date(), sheet)] += 1
-        for r in rows:
-            sheet = tuple((r[f"answer_{i}"] or "").strip().upper() or None for i in range(1, n + 1))
-            key = (facility[r.id], r.test_date.date() if r.test_date else None, sheet)
-            same = sheets.get(key, 1) if None not in key[:2] else 1
-            single = len(set(sheet)) == 1 and sheet[0] is not None
-            if same >= 2:
-                want.add((label, r.id, r.test_date, "identical_sheet"))
-            elif single:
-                want.add((label, r.id, r.test_date, "single_option"))
-    assert got == want
+def test_copied_sheets_need_two_trainees_and_a_mistake(spark):
+    day = dt.datetime(2024, 5, 6, 9)
+    registration = spark.createDataFrame([(i, 9 if i == 8 else 7) for i in range(1, 10)], "id bigint, facility_id bigint")
+    # Made-up sheets: the correct options are A B C D A B C D for everyone.
+    sheets = [
+        (1, "ABCDABCA"), (2, "abcdabca"),  # the same mistake
+        (3, "ABCDABCD"), (4, "ABCDABCD"),  # no mistake
+        (5, "ABCDABBB"), (5, "ABCDABBB"),  # one trainee's repeated row
+        (6, "CCCCCCCC"),  # one option throughout
+        (7, "ABCDAAAA"), (8, "ABCDAAAA"),  # different facilities
+    ]
+    columns = ["id bigint", "test_date timestamp_ntz"] + [f"{c}_{i} string" for i in range(1, 9) for c in ("question", "answer")]
+    rows = [(i, day, *[x for pair in zip("ABCDABCD", sheet, strict=True) for x in pair]) for i, sheet in sheets]
+    found = answer_pattern_anomalies(registration, {"manager_test": spark.createDataFrame(rows, ", ".join(columns))})
+    got = sorted((r.staffid, r.same_sheet, r.reason) for r in found.collect())
+    assert got == [(1, 2, "identical_sheet"), (2, 2, "identical_sheet"), (6, 1, "single_option")]

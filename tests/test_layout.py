@@ -31,3 +31,16 @@ def test_layout_prunes_and_sorts(spark, tmp_path):
             return (code is not None, code or "", date is not None, date or dt.datetime.min)
 
         assert rows == sorted(rows, key=nulls_first)
+
+
+def test_layout_keeps_empty_and_missing_years_apart(spark, tmp_path):
+    rows = [(1, "2024"), (2, ""), (3, None), (4, " "), (5, "")]
+    target = spark.createDataFrame(rows, "staffid bigint, financialyear string")
+    for field in S.target_schema():
+        if field.name not in target.columns:
+            target = target.withColumn(field.name, F.lit(None).cast(field.dataType))
+    target.select(*S.TARGET_COLUMNS).write.parquet(str(tmp_path / "source" / "capacity_building.parquet"))
+    copy = load.target_layout(spark, str(tmp_path / "source"), out_dir=str(tmp_path / "layout"))
+    assert sorted((r.staffid, r.financialyear) for r in copy.collect()) == rows
+    plan = copy.filter(F.col("financialyear") == "2024")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(financialyear" in plan

@@ -230,12 +230,16 @@ def target_layout(spark: SparkSession, source_dir: str, out_dir: str | None = No
 
     Rows are range partitioned on (financialyear, isocode, reg_date) rather
     than hashed on the year, so a year holding most rows is still written by
-    many tasks.
+    many tasks. An empty year shares the folder of NULL years, as folder names
+    can't tell them apart; the column ``empty_year`` in the files does.
     """
     t = Sources(spark, source_dir).capacity_building
+    t = t.withColumn("empty_year", F.coalesce(F.col("financialyear") == "", F.lit(False)))
     out_dir = out_dir or f"{run_dir(spark, 'target_layout')}/layout"
     n = files_hint or int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid = t.repartitionByRange(n, "financialyear", F.col("isocode").asc_nulls_first(), F.col("reg_date").asc_nulls_first())
     laid = laid.sortWithinPartitions("financialyear", F.col("isocode").asc_nulls_first(), F.col("reg_date").asc_nulls_first())
     laid.write.mode("errorifexists").partitionBy("financialyear").parquet(out_dir)
-    return spark.read.schema(S.target_schema()).parquet(out_dir).select(*S.TARGET_COLUMNS)
+    stored = spark.read.schema(S.target_schema().add("empty_year", "boolean")).parquet(out_dir)
+    empty = stored.filter(F.col("financialyear").isNull() & F.col("empty_year")).withColumn("financialyear", F.lit(""))
+    return stored.filter(~F.col("empty_year")).unionByName(empty).select(*S.TARGET_COLUMNS)

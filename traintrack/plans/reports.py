@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from traintrack.operators import approx as A
 from traintrack.operators import extract as X
@@ -170,9 +171,15 @@ def decision_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def item_response_calibration(spark: SparkSession, source_dir: str, rounds: int = 12) -> DataFrame:
-    """Item difficulties (logits, centred on zero) fitted jointly with trainee abilities."""
-    items, _ = M.rasch_calibration(M.responses(_tests(_s(spark, source_dir))), rounds)
-    return items
+    """Item difficulties and trainee abilities, fitted jointly, in logits around the mean difficulty.
+
+    One row per item (test, item, responses, p_correct, difficulty) and one per
+    trainee (staffid, ability). ``converged`` is false if the estimates were still
+    moving after ``rounds``.
+    """
+    items, abilities, converged = M.rasch_calibration(M.responses(_tests(_s(spark, source_dir))), rounds)
+    trainees = abilities.select(F.col("person").alias("staffid"), "ability")
+    return items.unionByName(trainees, allowMissingColumns=True).withColumn("converged", F.lit(converged))
 
 
 def province_training_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
