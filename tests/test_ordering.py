@@ -4,6 +4,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from traintrack import schemas as S
 from traintrack.operators import extract as X
 from traintrack.operators import ordering as O
 from traintrack.plans import extract
@@ -32,10 +33,28 @@ def test_pages_cover_every_row_once(spark):
 
 
 def test_slices_tile_the_order(spark):
+    records = spark.createDataFrame(
+        [(i, None if i % 7 == 0 else f"2024-01-{1 + i % 5:02d} 10:00:00") for i in range(60)], "staffid bigint, reg_date string"
+    ).withColumn("reg_date", F.col("reg_date").cast("timestamp_ntz"))
+    for field in S.target_schema():
+        if field.name not in records.columns:
+            records = records.withColumn(field.name, F.lit(None).cast(field.dataType))
+    ranked = {r["rank"]: r.staffid for r in O.order_by_registration(records).collect()}
+    assert len(ranked) == 60
+    for offset in (0, 5, 25, 50, 60):
+        got = {r["rank"]: r.staffid for r in O.page_slice(records, 25, offset).collect()}
+        assert got == {k: v for k, v in ranked.items() if offset < k <= offset + 25}
+
+
+def test_page_counts_follow_from_the_number_of_rows(spark):
+    counts = {n: [tuple(r) for r in O.page_counts(spark.range(n), 5).orderBy("page").collect()] for n in (0, 4, 10, 11)}
+    assert counts == {0: [], 4: [(1, 4, 4)], 10: [(1, 5, 5), (2, 5, 10)], 11: [(1, 5, 5), (2, 5, 10), (3, 1, 11)]}
+
+
+def test_own_query_gives_all_its_pages(spark):
     src = data_dir("sf0.001")
-    n = X.training_records_from(Sources(spark, src)).count()
-    seen = []
-    for offset in range(0, n + 200, 200):
-        seen += [r.rank for r in extract.limit_offset_page(spark, src, 200, offset).select("rank").collect()]
-    assert sorted(seen) == list(range(1, n + 1))
-    assert extract.limit_offset_page(spark, src, 200, n).count() == 0
+    text = "SELECT id, reg_date FROM registration WHERE province_id = 3 ORDER BY reg_date ASC"
+    plain = extract.custom_sql_extract(spark, src, text).collect()
+    paged = extract.custom_sql_extract(spark, src, text + " LIMIT %(limit)s OFFSET %(offset)s;").collect()
+    ids = {r.id for r in Sources(spark, src).registration.filter("province_id = 3").collect()}
+    assert ids and {r.id for r in plain} == ids and sorted(map(repr, paged)) == sorted(map(repr, plain))

@@ -165,10 +165,14 @@ def custom_extract(spark: SparkSession, tables: dict[str, DataFrame], sql_text:
     """Runs a user-supplied extract query over the sources registered as views.
 
     Returns None for blank text, so that the caller falls back to the built-in
-    extract, as a non-blank inline query overrides the query file.
+    extract, as a non-blank inline query overrides the query file. A text with
+    the paging placeholders ``%(limit)s`` and ``%(offset)s`` gives all of its pages,
+    as one query without a limit.
     """
     if sql_text is None or not sql_text.strip():
         return None
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
+    if "%(limit)s" in sql_text and "%(offset)s" in sql_text:
+        sql_text = sql_text.replace("%(limit)s", "ALL").replace("%(offset)s", "0")
     return spark.sql(sql_text)

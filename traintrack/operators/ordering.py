@@ -62,8 +62,24 @@ def order_by_registration(records: DataFrame) -> DataFrame:
     return global_rank(records, registration_order())
 
 
-def page_slice(ranked: DataFrame, limit: int = 5000, offset: int = 0) -> DataFrame:
-    """Rows ranked offset+1 .. offset+limit."""
+def page_slice(records: DataFrame, limit: int = 5000, offset: int = 0) -> DataFrame:
+    """Rows ranked offset+1 .. offset+limit in registration order.
+
+    Row counts per registration day tell on which days these ranks lie; only the
+    records of those days are ranked.
+    """
+    day = F.to_date("reg_date")
+    days = records.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    until = Window.orderBy(F.col("day").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = days.withColumn("last", F.sum("n").over(until)).withColumn("before", F.col("last") - F.col("n"))
+    needed = placed.filter((F.col("last") > offset) & (F.col("before") < offset + limit))
+    found = needed.agg(
+        F.min("before").alias("before"), F.min("day").alias("first"), F.max("day").alias("last"),
+        F.coalesce(F.bool_or(F.col("day").isNull()), F.lit(False)).alias("undated"),
+    ).first()
+    dated = F.lit(False) if found["first"] is None else day.between(F.lit(found["first"]), F.lit(found["last"]))
+    within = dated | F.col("reg_date").isNull() if found["undated"] else dated
+    ranked = order_by_registration(records.filter(within)).withColumn("rank", F.col("rank") + F.lit(found["before"] or 0))
     return ranked.filter((F.col("rank") > offset) & (F.col("rank") <= offset + limit))
 
 
@@ -72,11 +88,10 @@ def with_pages(ranked: DataFrame, page_size: int = 5000) -> DataFrame:
     return ranked.withColumn("page", (F.floor((F.col("rank") - 1) / page_size) + 1).cast("int"))
 
 
-def page_counts(paged: DataFrame, page_size: int = 5000) -> DataFrame:
-    """Rows per page and the running total; every page before the last one is full."""
-    per_page = paged.groupBy("page").agg(F.count(F.lit(1)).alias("sent"))
-    return per_page.select(
-        "page",
-        "sent",
-        ((F.col("page").cast("bigint") - 1) * page_size + F.col("sent")).alias("total"),
-    )
+def page_counts(records: DataFrame, page_size: int = 5000) -> DataFrame:
+    """Rows per page and the running total, which follow from the number of records alone."""
+    counted = records.agg(F.count(F.lit(1)).alias("n")).filter("n > 0")
+    last = F.floor((F.col("n") - 1) / page_size) + 1
+    pages = counted.select("n", F.explode(F.sequence(F.lit(1).cast("bigint"), last)).alias("page"))
+    total = F.least(F.col("page") * page_size, F.col("n"))
+    return pages.select(F.col("page").cast("int").alias("page"), (total - (F.col("page") - 1) * page_size).alias("sent"), total.alias("total"))

@@ -85,21 +85,20 @@ def order_by_registration(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def limit_offset_page(spark: SparkSession, source_dir: str, limit: int = 5000, offset: int = 0) -> DataFrame:
     """One slice of the registration order, by rank."""
-    return O.page_slice(order_by_registration(spark, source_dir), limit, offset)
+    return O.page_slice(X.training_records_from(Sources(spark, source_dir)), limit, offset)
 
 
 def paged_extract(spark: SparkSession, source_dir: str, page_size: int = 5000) -> DataFrame:
-    """Every record once with its rank and page, written as one folder per page."""
+    """Every record once with its rank and page, written to files in rank order."""
     paged = O.with_pages(order_by_registration(spark, source_dir), page_size)
     cols = S.RECORD_COLUMNS + ["page", "rank"]
-    out = written(paged.select(*cols), f"{run_dir(spark, 'paged_extract')}/pages", partition_by=["page"])
-    return out.select(*S.RECORD_COLUMNS, F.col("page").cast("int").alias("page"), "rank")
+    out = written(paged.select(*cols), f"{run_dir(spark, 'paged_extract')}/pages")
+    return out.select(*cols)
 
 
 def extract_counts(spark: SparkSession, source_dir: str, page_size: int = 5000) -> DataFrame:
     """Rows sent per page and the running total."""
-    paged = O.with_pages(order_by_registration(spark, source_dir), page_size)
-    return O.page_counts(paged, page_size)
+    return O.page_counts(X.training_records_from(Sources(spark, source_dir)), page_size)
 
 
 def custom_sql_extract(spark: SparkSession, source_dir: str, sql_text: str | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from traintrack.operators import extract as X
 from traintrack.operators import logstats as L
 from traintrack.operators import ordering as O
 from traintrack.operators import upsert as U
+from traintrack.plans.common import written
 from traintrack.session import run_dir, ts_literal
 from traintrack.sources.tables import Sources
 from traintrack.sources.target_store import TargetStore
@@ -170,6 +171,7 @@ def direct_target_refresh(
     base = target_dir or run_dir(spark, "direct_target_refresh")
     last = U.last_in_extract_order(X.training_records_from(s))
     checked = C.validated(last.withColumn("msg_offset", F.lit(None).cast("bigint")), dates_are_text=False)
+    checked = written(checked, f"{run_dir(spark, 'direct_target_refresh')}/checked")
     checked.filter(~F.col("valid")).select(*REJECT_COLUMNS).write.mode("append").parquet(f"{base}/rejects")
     store = TargetStore(spark, f"{base}/target", initial=s.path("capacity_building"))
     merged = U.merge_records(store.read(hidden=True), checked.filter("valid").select(*S.RECORD_COLUMNS, "msg_offset"), ts_literal(now))
