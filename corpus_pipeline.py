@@ -12,6 +12,8 @@ from traintrack.llm.quality_classifier import drop_poor_documents
 from traintrack.llm.texts import read_documents, stored
 
 
+LIKE_PERCENT = 80
+
 def classify(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Leaves out documents that the quality classifier rejects."""
     return drop_poor_documents(docs, spark.read.parquet(f"{source_dir}/labels.parquet"))
@@ -23,8 +25,8 @@ def clean_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates."""
-    return drop_near_duplicates(docs)
+    """Keeps one document of each group of near duplicates, alike in at least four fifths of their shingles."""
+    return drop_near_duplicates(docs, LIKE_PERCENT)
 
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tests.conftest import data_dir
 from traintrack.llm import byte_pairs, fingerprints, language, line_spread, mixing, near_duplicates
 from traintrack.llm import quality_classifier, quality_rules, secret_scan, token_counts
@@ -44,7 +45,8 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_near_duplicates_match_all_pairs(docs, empty):
+@pytest.mark.parametrize("percent", [85, 80])
+def test_near_duplicates_match_all_pairs(docs, empty, percent):
     sets = {}
     for i, t in texts():
         w = (t or "").encode().lower().split()
@@ -56,16 +58,26 @@ def test_near_duplicates_match_all_pairs(docs, empty):
         return x if root[x] == x else find(root[x])
 
     for a, b in combinations(sorted(sets), 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             x, y = find(a), find(b)
             root[max(x, y)] = min(x, y)
-    got = near_duplicates.near_duplicates(docs).collect()
+    got = near_duplicates.near_duplicates(docs, percent).collect()
     assert len(got) == len(texts())
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in got if r.doc_id is not None} == {(i, len(s), find(i)) for i, s in sets.items()}
     assert near_duplicates.near_duplicates(empty).count() == 0
     assert near_duplicates.drop_near_duplicates(docs).columns == docs.columns
 
 
+def test_corpus_drops_copies_from_four_fifths_likeness(spark):
+    # 104 words make 100 shingles; a change of the last ten words leaves 90 of 110 shared, or 0.82.
+    base = [f"w{i}" for i in range(104)]
+    rows = [(1, " ".join(base)), (2, " ".join(base[:94] + [f"v{i}" for i in range(10)])), (3, " ".join(base[:80]) + " end" * 24)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert near_duplicates.band_shape(85) == (32, 8)
+    assert near_duplicates.near_duplicates(docs, 85).filter("kept").count() == 3
+    assert sorted(r.doc_id for r in corpus_pipeline.deduplicate(spark, docs, "").collect()) == [1, 3]
+
+
 def test_quality_measures_match_plain_counts(docs, empty):
     want = Counter()
     for i, t in texts():
