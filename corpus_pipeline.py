@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from traintrack.llm.byte_pairs import tokenize_documents
 from traintrack.llm.line_spread import drop_spread_lines
@@ -21,7 +22,8 @@ def classify(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame
 
 def clean_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Removes boilerplate lines that many sources share; n_chars follows the text."""
-    return drop_spread_lines(docs).drop("n_removed_lines")
+    length = F.when(F.col("n_removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    return drop_spread_lines(docs).withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).drop("n_removed_lines")
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

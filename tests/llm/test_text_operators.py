@@ -178,3 +178,10 @@ def test_lines_on_many_sites_stay_once(spark, docs, empty):
     assert [i for i in range(40) if "rights" in text[i]] == [0]
     assert all("few sites" in text[100 + i] for i in range(40)) and text[200] is None
     assert line_spread.drop_spread_lines(docs).count() == len(texts()) and line_spread.drop_spread_lines(empty).count() == 0
+
+
+def test_corpus_length_follows_removed_lines(spark):
+    text = "own text {}\nall rights reserved"
+    rows = [(i, text.format(i), f"site{i}", len(text)) for i in range(10, 30)]
+    cleaned = corpus_pipeline.clean_lines(spark, spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars int"), "")
+    assert Counter(r.n_chars for r in cleaned.collect()) == {len("own text 10"): 19, len(text): 1}
