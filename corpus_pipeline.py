@@ -12,9 +12,9 @@ from traintrack.llm.near_duplicates import drop_near_duplicates
 from traintrack.llm.quality_classifier import drop_poor_documents
 from traintrack.llm.texts import read_documents, stored
 
-
 LIKE_PERCENT = 80
 
+
 def classify(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Leaves out documents that the quality classifier rejects."""
     return drop_poor_documents(docs, spark.read.parquet(f"{source_dir}/labels.parquet"))

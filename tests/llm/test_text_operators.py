@@ -154,6 +154,16 @@ def test_mix_reaches_targets_without_exceeding_three_copies(spark, docs, empty):
     assert mixing.mix_sources(docs).count() == len(texts()) and mixing.mix_sources(empty).count() == 0
 
 
+def test_mix_takes_rows_with_null_and_repeated_ids_one_by_one(spark):
+    # Source a has 300 words and takes 1000 / 3 of all 1000, b has 700 and takes the rest.
+    ids = [None] * 10 + [7] * 10 + list(range(100, 110))
+    rows = [(i, f"a{n} " * 10, "a") for n, i in enumerate(ids)] + [(200 + n, f"b{n} " * 10, "b") for n in range(70)]
+    mixed = mixing.mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    taken = Counter(r.text for r in mixed if r.source == "a")
+    assert len(taken) == 30 and sum(taken.values()) == 33 and max(taken.values()) == 2
+    assert sum(r.source == "b" for r in mixed) == 67
+
+
 def test_secrets_link_only_parts_in_scope(spark, docs, empty):
     # Made-up credentials.
     access, key = "AKIA" + "A1B2C3D4E5F6G7H8", "aB3" * 14

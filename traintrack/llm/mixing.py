@@ -89,7 +89,7 @@ def _ranked(rows: DataFrame) -> DataFrame:
     counts = rows.groupBy(*keys, "slot").agg(F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy(*keys).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.select(*keys, "slot", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    within = F.row_number().over(Window.partitionBy(*keys, "slot").orderBy("order", "doc_id"))
+    within = F.row_number().over(Window.partitionBy(*keys, "slot").orderBy("order", "doc_id", "mix_row"))
     return rows.withColumn("place", within).join(counts, [*keys, "slot"]).withColumn("place", F.col("place") + F.col("before"))
 
 
@@ -104,12 +104,18 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     0 and take nothing; a null source is a source of its own; repeated rows are
     sampled one by one; other columns are ignored.
     """
-    sizes = stored(docs.select(F.col("doc_id").cast("long"), "source", word_count(F.col("text")).alias("size")), "mixing")
+    return _mixed_rows(docs.withColumn("mix_row", F.monotonically_increasing_id())).drop("mix_row")
+
+
+def _mixed_rows(docs: DataFrame) -> DataFrame:
+    """What ``mix_sources`` tells, with the column ``mix_row`` that tells rows apart."""
+    sizes = docs.select("mix_row", F.col("doc_id").cast("long"), "source", word_count(F.col("text")).alias("size"))
+    sizes = stored(sizes, "mixing")
     targets = source_targets(sizes).withColumnRenamed("source", "of_source")
     placed = sizes.join(targets, F.col("source").eqNullSafe(F.col("of_source")))
     share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     placed = placed.withColumn("share", share).select(
-        "doc_id", "size", "source_no", "source_size", "target",
+        "mix_row", "doc_id", "size", "source_no", "source_size", "target",
         F.floor("share").alias("certain"),
         (F.col("share") - F.floor("share")).alias("part"),
         F.floor(CLASSES_PER_DOUBLING * F.log2(F.greatest("size", F.lit(1)))).cast("int").alias("size_class"),
@@ -117,16 +123,19 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     some = placed.filter("size > 0")
     drawn = _ranked(some).join(_sample_sizes(some), ["source_no", "size_class"])
     copies = F.col("certain") + (F.col("place") <= F.col("draws")).cast("long")
-    result = drawn.select("doc_id", "size", "source_size", "target", copies.alias("copies"))
-    none = placed.filter("size = 0").select("doc_id", "size", "source_size", "target", F.lit(0).cast("long").alias("copies"))
+    result = drawn.select("mix_row", "doc_id", "size", "source_size", "target", copies.alias("copies"))
+    none = placed.filter("size = 0").select("mix_row", "doc_id", "size", "source_size", "target", F.lit(0).cast("long").alias("copies"))
     return result.unionByName(none).withColumn("taken", F.col("copies") * F.col("size"))
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """The mixed corpus: every document as many times as the mix takes it."""
-    copies = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("mix_copies")).filter("mix_copies > 0")
-    copies = stored(copies, "mixing").withColumnRenamed("doc_id", "mix_doc_id")
-    repeated = docs.join(copies.hint("merge"), F.col("doc_id") == F.col("mix_doc_id"))
+    """The mixed corpus: every document as many times as the mix takes it.
+
+    Rows are taken one by one, also those with a null or repeated doc_id.
+    """
+    rows = stored(docs.withColumn("mix_row", F.monotonically_increasing_id()), "mixing")
+    copies = _mixed_rows(rows).filter("copies > 0").select("mix_row", F.col("copies").alias("mix_copies"))
+    repeated = rows.join(stored(copies, "mixing").hint("merge"), "mix_row")
     return repeated.withColumn("mix_copies", F.explode(F.sequence(F.lit(1).cast("long"), "mix_copies"))).select(*docs.columns)
 
 
