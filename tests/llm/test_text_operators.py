@@ -130,10 +130,12 @@ def test_held_out_accuracy_of_language_and_quality(spark, empty):
 def test_near_fingerprints_are_all_found(spark, docs):
     rnd = random.Random(3)
     base = [rnd.getrandbits(63) for _ in range(20)]
-    prints = [b ^ sum(1 << k for k in rnd.sample(range(63), rnd.randint(0, 5))) for b in base for _ in range(20)]
+    prints = [b ^ sum(1 << k for k in rnd.sample(range(63), rnd.randint(0, 9))) for b in base for _ in range(20)]
     table = spark.createDataFrame([(p,) for p in prints], "fingerprint long")
     got = fingerprints.find_near(table, table.select(F.col("fingerprint").alias("query")))
-    assert {r.query: r.n_near for r in got.collect()} == {p: sum((p ^ q).bit_count() <= 3 for q in prints) for p in prints}
+    times = Counter(prints)
+    want = Counter((p, q, n) for p in times for q, n in times.items() if (p ^ q).bit_count() <= 10)
+    assert Counter(tuple(r) for r in got.select("query", "fingerprint", "n").collect()) == want
     same = fingerprints.with_fingerprints(docs, "text", "print").groupBy("text").agg(F.count_distinct("print").alias("n"))
     assert same.filter("n > 1").count() == 0
 

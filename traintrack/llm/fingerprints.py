@@ -1,4 +1,4 @@
-"""SimHash fingerprints of documents and the search for near ones through permuted block tables."""
+"""SimHash fingerprints of documents and the search for near ones through block tables."""
 
 from __future__ import annotations
 
@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from traintrack.llm.texts import WordHashes, per_batch, words
 
 BITS = 64
-RADIUS = 3
-BLOCKS = 5
+# Near copies, with four fifths of their five-word shingles in common, mostly differ in 1 to 10 bits, unrelated texts in 13 or more.
+RADIUS = 10
+BLOCKS = 4
+BLOCK_BITS = BITS // BLOCKS
 
 
 def fingerprint(hashes: np.ndarray) -> int:
@@ -59,28 +61,46 @@ def likeness(a: Column, b: Column) -> Column:
     return F.greatest(F.lit(0.0), F.cos(F.lit(np.pi / BITS) * distance(a, b)))
 
 
-def _block_tables(prints: DataFrame, column: str) -> DataFrame:
-    """Each fingerprint once per table, with the bits of the blocks that lead in that table.
+def _block(column: str, table: int) -> Column:
+    """The bits of one block of a fingerprint, with the number of its table above them."""
+    bits = F.shiftrightunsigned(column, table * BLOCK_BITS).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))
+    return bits.bitwiseOR(F.lit(table << BLOCK_BITS))
 
-    Fingerprints that differ in at most RADIUS bits differ in at most RADIUS of
-    the BLOCKS blocks, so all other blocks agree, and one table leads with those.
+
+def _most_changed(table: int) -> int:
+    """In how many bits of its block a query may differ from what it finds in a table.
+
+    That is one bit less than the table's share of RADIUS + 1 bits. Fingerprints that
+    differ by more than that in every block differ in over RADIUS bits.
     """
-    edges = [round(i * BITS / BLOCKS) for i in range(BLOCKS + 1)]
-    blocks = [sum(1 << bit for bit in range(a, b)) for a, b in zip(edges, edges[1:])]
-    masks = [sum(chosen) for chosen in combinations(blocks, BLOCKS - RADIUS)]
-    signed = [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
-    tables = F.array(*(F.struct(F.lit(i).alias("table"), F.col(column).bitwiseAND(F.lit(m)).alias("lead")) for i, m in enumerate(signed)))
-    return prints.select("*", F.inline(tables))
+    return (RADIUS + 1 + table) // BLOCKS - 1
+
+
+def _changes(table: int) -> np.ndarray:
+    """The changes of a block under which its table is searched."""
+    sizes = range(_most_changed(table) + 1)
+    return np.array([sum(1 << b for b in bits) for n in sizes for bits in combinations(range(BLOCK_BITS), n)], np.int64)
+
+
+def _first_table(a: str, b: str) -> Column:
+    """The first table in which two fingerprints within RADIUS bits meet."""
+    return F.coalesce(*(F.when(distance(_block(a, t), _block(b, t)) <= _most_changed(t), t) for t in range(BLOCKS)))
 
 
 def find_near(prints: DataFrame, queries: DataFrame) -> DataFrame:
-    """(query, n_near): for each distinct ``queries.query``, how many rows of ``prints(fingerprint)`` lie within RADIUS bits.
+    """(query, fingerprint, n): all fingerprints of ``prints(fingerprint)`` within RADIUS bits of each distinct ``queries.query``.
 
-    Equal fingerprints are counted first and searched as one.
+    Equal fingerprints form one class of ``n`` rows, which is searched and linked once;
+    its members are the rows of ``prints`` with that fingerprint. Each class stands in
+    one table per block, and a query looks there for its own block and those few bits off.
+    Only the first table in which two fingerprints meet links them.
     """
     known = prints.filter("fingerprint is not null").groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n"))
     asked = queries.filter("query is not null").select("query").distinct()
-    left, right = _block_tables(asked, "query"), _block_tables(known, "fingerprint")
-    same = (left["table"] == right["table"]) & (left["lead"] == right["lead"])
-    pairs = left.join(right, same & (distance(F.col("query"), F.col("fingerprint")) <= RADIUS))
-    return pairs.select("query", "fingerprint", "n").distinct().groupBy("query").agg(F.sum("n").alias("n_near"))
+    own = [_block("query", t) for t in range(BLOCKS)]
+    tried = F.concat(*(F.transform(F.lit(_changes(t)), block.bitwiseXOR) for t, block in enumerate(own)))
+    looked_up = asked.select("query", F.explode(tried).alias("asked_block"))
+    tables = known.select("fingerprint", "n", F.explode(F.array(*(_block("fingerprint", t) for t in range(BLOCKS)))).alias("block"))
+    near = (F.col("asked_block") == F.col("block")) & (distance(F.col("query"), F.col("fingerprint")) <= RADIUS)
+    first = F.shiftright("block", BLOCK_BITS) == _first_table("query", "fingerprint")
+    return looked_up.join(tables, near & first).select("query", "fingerprint", "n")
