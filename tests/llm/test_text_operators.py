@@ -182,6 +182,16 @@ def test_secrets_link_only_parts_in_scope(spark, docs, empty):
     assert secret_scan.find_secrets(docs).count() == len(texts()) and secret_scan.find_secrets(empty).count() == 0
 
 
+def test_secrets_link_long_spans_to_what_follows_them(spark):
+    # Made-up credentials.
+    access, key = "AKIA" + "A1B2C3D4E5F6G7H8", "aB3x" * 500
+    address = "https://store.example.org/" + "x" * 2000
+    rows = [(1, f"{key}\n{access}"), (2, f"{key} {'x ' * 190} {access}"), (3, f"{key} {'x ' * 210} {access}"), (4, f"{address} {key} {access}"), (5, f"{address} {access} {key}")]
+    found = secret_scan.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kinds = {r.doc_id: [secret_scan.KINDS[s.kind] for s in r.spans] for r in found}
+    assert kinds == {1: ["key", "access"], 2: ["key", "access"], 3: ["access"], 4: ["key", "access"], 5: ["endpoint", "access", "key"]}
+
+
 def test_lines_on_many_sites_stay_once(spark, docs, empty):
     rows = [(i, f"own text {i}\nall rights reserved", f"site{i % 12}") for i in range(40)]
     rows += [(100 + i, f"other text {i}\nseen on few sites", f"site{i % 9}") for i in range(40)] + [(200, None, None)]

@@ -65,20 +65,19 @@ def linked_parts(spans: DataFrame) -> DataFrame:
     identifier that itself has a key, assigned, hexadecimal or weak, in scope.
     Both are interval joins on cells of the text as long as a scope.
     """
-    cell = F.floor(F.col("start") / SCOPE)
 
-    def reaching(rows: DataFrame) -> DataFrame:
-        """Each span in every cell from which its scope can be reached."""
-        cells = F.explode(F.sequence(F.floor((F.col("start") - SCOPE) / SCOPE) - 1, F.floor((F.col("stop") + SCOPE) / SCOPE)))
-        return rows.select(
-            F.col("row_key").alias("near_key"), F.col("start").alias("near_start"), F.col("stop").alias("near_stop"), cells.alias("cell")
-        )
+    def cells(reach: int) -> Column:
+        """One row for every cell that a span, longer by ``reach`` on both sides, touches."""
+        return F.explode(F.sequence(F.floor((F.col("start") - reach) / SCOPE), F.floor((F.col("stop") + reach) / SCOPE)))
 
     def beside(rows: DataFrame, others: DataFrame) -> DataFrame:
-        near = reaching(others)
-        joined = (F.col("row_key") == F.col("near_key")) & (cell == near["cell"])
+        near = others.select(
+            F.col("row_key").alias("near_key"), F.col("start").alias("near_start"), F.col("stop").alias("near_stop"),
+            cells(SCOPE).alias("near_cell"),
+        )
+        joined = (F.col("row_key") == F.col("near_key")) & (F.col("cell") == F.col("near_cell"))
         within = (F.col("near_start") <= F.col("stop") + SCOPE) & (F.col("near_stop") >= F.col("start") - SCOPE)
-        return rows.join(near, joined & within, "left_semi")
+        return rows.withColumn("cell", cells(0)).join(near, joined & within, "left_semi").drop("cell").distinct()
 
     access = spans.filter(F.col("kind") == 1)
     keys = beside(spans.filter(F.col("kind") == 3), access)
