@@ -143,3 +143,25 @@ def test_only_one_complete_object_is_a_record(spark):
 def test_a_final_line_feed_is_no_part_of_a_date_or_number(spark):
     row = spark.createDataFrame([("2024-01-02\n", "5\n")], "d string, i string")
     assert tuple(row.select(M.parse_timestamp("d"), M.integer_from_text(F.col("i"), "int")).first()) == (None, None)
+
+
+def test_numbers_keep_the_text_they_were_sent_as(spark):
+    # Made-up messages; each gives its age, or None where the text is no JSON object.
+    ages = {
+        '{"age": 1.50}': "1.50",
+        '{"age":1e5,"nrc":"2.50"}': "1e5",
+        '{"age": 12345678901234567890.123}': "12345678901234567890.123",
+        '{"age": 12345678901234567890123}': "12345678901234567890123",
+        '{"age":-0}': "-0",
+        '{"age":[1.50,"x 2.50",{"a":-1E-3}]}': '[1.50,"x 2.50",{"a":-1E-3}]',
+        '{"age":"a\\"1.50,","nrc":1.50}': 'a"1.50,',
+        '{"age":"' + "\\\\n" * 50_000 + '","nrc":1.50}': "\\n" * 50_000,
+        '{"age":01.5}': None,
+        '{"age":1.}': None,
+        '{"age":1.5 2}': None,
+        '{1.5:2}': None,
+        '{"age":1},{"_end":"1"}': None,
+    }
+    log = spark.createDataFrame(list(enumerate(ages)), "msg_offset bigint, value string")
+    got = {r.msg_offset: r.age for r in C.conform(log).collect()}
+    assert got == {i: age for i, age in enumerate(ages.values()) if age is not None}

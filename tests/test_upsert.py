@@ -11,8 +11,8 @@ from traintrack.operators import decode as C
 from traintrack.operators import upsert as U
 from traintrack.plans import load
 from traintrack.session import ts_literal
-from traintrack.sources.target_store import TargetStore
-from traintrack.streaming.loader import RejectedMessageError, UpsertBatches, fold_changes, rejected_messages
+from traintrack.sources.target_store import KeyViolationError, TargetStore
+from traintrack.streaming.loader import RejectedMessageError, UpsertBatches
 
 T1, T2, T3 = "2026-01-01 00:00:01", "2026-01-02 00:00:02", "2026-01-03 00:00:03"
 
@@ -125,30 +125,65 @@ def test_audit_columns(spark):
 
 
 def test_strict_loader_refuses_a_batch_with_rejects(spark, tmp_path):
-    upsert = UpsertBatches(str(tmp_path / "changes"), strict=True)
+    store = TargetStore(spark, str(tmp_path / "t"))
+    store.create()
     log = load.Sources(spark, data_dir("sf0.001")).training_messages
     with pytest.raises(RejectedMessageError):
-        upsert(log, 0)
-    assert not (tmp_path / "changes").exists()
+        UpsertBatches(store, strict=True)(log, 0)
+    assert store.read().count() == 0 and not (tmp_path / "t" / "batches").exists()
 
 
-def test_repeated_batch_moves_only_update_times(spark, tmp_path):
-    store = TargetStore(spark, str(tmp_path / "t"))
+@pytest.mark.parametrize("fold_after", [1, 2, 100])
+def test_each_batch_is_in_the_target_at_once(spark, tmp_path, fold_after):
+    path = str(tmp_path / "t")
+    store = TargetStore(spark, path, fold_share=100, fold_after=fold_after)
     store.create()
     log = load.Sources(spark, data_dir("sf0.001")).training_messages.persist()
     middle = log.agg(F.percentile_approx("msg_offset", 0.5)).first()[0]
-    first, second = log.filter(F.col("msg_offset") > middle), log.filter(F.col("msg_offset") <= middle)
-    changes = str(tmp_path / "changes")
-    for number, (batch, now) in enumerate([(first, T1), (second, T2), (second, T3)]):
-        UpsertBatches(changes, now=now)(batch, min(number, 1))
-    fold_changes(store, spark.read.parquet(changes))
-
-    checked = C.validated(C.curate(log)).select("msg_offset", "staffid", "valid").collect()
-    rejected = [r.msg_offset for r in rejected_messages(spark.read.parquet(changes)).collect()]
-    assert sorted(rejected) == sorted(r.msg_offset for r in checked if not r.valid)
-    early = {r.staffid for r in checked if r.valid and r.msg_offset > middle}
-    late = {r.staffid for r in checked if r.valid and r.msg_offset <= middle}
-    times = {r.staffid: (str(r.inserted_at), str(r.updated_at)) for r in store.read().collect()}
-    assert times == {k: (T1 if k in early else T2, T3 if k in late else T1) for k in early | late}
-    whole = U.latest_valid_per_key(C.validated(C.curate(log))).select("staffid", "fullname").collect()
-    assert {r.staffid: r.fullname for r in store.read().collect()} == {r.staffid: r.fullname for r in whole}
+    later, earlier = log.filter(F.col("msg_offset") > middle), log.filter(F.col("msg_offset") <= middle)
+    checked = C.validated(C.curate(log)).select("msg_offset", *S.RECORD_COLUMNS, "valid").collect()
+    expected = {}
+    for number, (batch, now) in enumerate([(later, T1), (earlier, T2), (earlier, T3)]):
+        UpsertBatches(store, now=now)(batch, min(number, 1))
+        for m in sorted(checked, key=lambda m: m.msg_offset):
+            if m.valid and (m.msg_offset > middle) == (number == 0):
+                offset, _, first, _ = expected.get(m.staffid, (-1, None, now, None))
+                newest = max((offset, expected.get(m.staffid, (0, None))[1]), (m.msg_offset, m.fullname), key=lambda x: x[0])
+                expected[m.staffid] = (*newest, first, now)
+        # A reader that opens the store between two batches sees every committed one.
+        seen = TargetStore(spark, path).read().collect()
+        got = {r.staffid: (r.fullname, str(r.inserted_at), str(r.updated_at)) for r in seen}
+        assert len(seen) == len(got) and got == {k: v[1:] for k, v in expected.items()}
+    rejected = [r.msg_offset for r in store.rejected().collect()]
+    assert sorted(rejected) == sorted(m.msg_offset for m in checked if not m.valid)
+
+
+def test_data_without_its_commit_does_not_count(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "t")
+    store = TargetStore(spark, path)
+    store.create()
+    log = load.Sources(spark, data_dir("sf0.001")).training_messages
+    monkeypatch.setattr(TargetStore, "_record", lambda *args: (_ for _ in ()).throw(OSError("stopped before the commit")))
+    with pytest.raises(OSError):
+        UpsertBatches(store)(log, 0)
+    monkeypatch.undo()
+    assert TargetStore(spark, path).read().count() == 0
+    UpsertBatches(TargetStore(spark, path))(log, 0)
+    assert TargetStore(spark, path).read().count() > 0
+
+
+@pytest.mark.parametrize("keys", [[1, 2, None], [1, 2, 2]])
+def test_missing_or_repeated_key_is_refused(spark, tmp_path, keys):
+    store = TargetStore(spark, str(tmp_path / "t"))
+    store.create()
+    state = empty_target(spark).select(S.KEY).unionByName(spark.createDataFrame([(k,) for k in keys], "staffid bigint"))
+    state = state.join(empty_target(spark), S.KEY, "left").select(*S.TARGET_COLUMNS)
+    with pytest.raises(KeyViolationError):
+        store.commit(state)
+    assert TargetStore(spark, str(tmp_path / "t")).read().count() == 0
+
+
+def test_created_target_declares_its_key(spark, tmp_path):
+    for start in (True, False):
+        created = load.create_target(spark, data_dir("sf0.001"), target_dir=str(tmp_path / str(start)), start_from_source=start)
+        assert [f.name for f in created.schema if not f.nullable] == [S.KEY]

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from traintrack import schemas as S
-from traintrack.plans import extract, load
+from traintrack.plans import extract, load, reports
 
 MAY, OCTOBER, TEST_DAY, RETAKE = (dt.datetime(2024, m, d, 9) for m, d in [(5, 6), (10, 1), (5, 7), (6, 1)])
 
@@ -98,3 +98,34 @@ def test_log_reports(spark, source):
     counts = rows(load.load_counts(spark, source, batch_size=2), "batch", "messages", "valid", "rejected", "total")
     # The text that is no object is dropped before batches are formed; the empty object is rejected in one.
     assert counts == [(1, 2, 2, 0, 2), (2, 2, 1, 1, 4)]
+
+
+def test_funnel_counts_registrations_and_their_tests(spark, source):
+    got = rows(reports.province_training_funnel(spark, source), "isocode", "financialyear", "registrations")
+    assert got == [("LSK", "2024", 1), (None, "2025", 2)]
+
+
+def test_change_set_names_inserts_updates_and_absent_keys(spark, source):
+    changes = {r.staffid: r for r in load.target_change_set(spark, source).collect()}
+    assert {k: r.change for k, r in changes.items()} == {1: "update", 2: "insert", 3: "insert", 4: "absent", 60: "absent"}
+    assert changes[1].changed_fields.split(",")[:2] == ["fullname", "reg_date"]
+
+
+def test_retention_follows_a_person_however_the_id_was_typed(spark, tmp_path):
+    def day(n, hour=9):
+        return dt.datetime(2024, 5, n, hour)
+
+    people = [
+        {"id": 5, "reg_date": day(1), "nrc": "12/3"}, {"id": 2, "reg_date": day(4, 8), "nrc": " 1-23"}, {"id": 9, "reg_date": day(4, 8), "nrc": "123"},
+        {"id": 7, "reg_date": None, "nrc": "123"}, {"id": 8, "reg_date": day(2), "nrc": "none"}, {"id": 1, "reg_date": day(9), "nrc": "77"},
+    ]
+    tables = {
+        "registration": people,
+        "post_test": [sitting(5, TEST_DAY, 10, "AAaAAAAABB"), sitting(5, RETAKE, 10, "A........."), sitting(5, RETAKE, 10, "A.........")],
+        "pre_test": [sitting(2, TEST_DAY, 10, "AAAAABBBBB"), sitting(9, TEST_DAY, 10, "..........")],
+    }
+    for name, given in tables.items():
+        schema = S.source_schema(name)
+        spark.createDataFrame([tuple(r.get(f.name) for f in schema) for r in given], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    got = sorted(tuple(r) for r in reports.repeat_training_retention(spark, str(tmp_path)).collect())
+    assert got == [(2, 5, 2, 8, 5, -3), (9, 2, 0, None, 0, None)]

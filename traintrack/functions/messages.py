@@ -1,7 +1,12 @@
-"""JSON message expressions: encode records, decode them leniently or as text, validate them."""
+"""JSON message expressions: encode records, decode them leniently or as text, validate them.
+
+The larger expressions are built once and kept, as a streaming loader needs them for every batch.
+"""
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,18 +49,35 @@ END = "_end"
 _TEXT_SCHEMA = T.ArrayType(T.StructType([T.StructField(n, T.StringType()) for n in [*S.RECORD_COLUMNS, END]]))
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The parser rewrites numbers with a fraction or an exponent, and -0. In texts that may hold one, each number is
+# first turned into a string between two of these signs, a code point that Unicode reserves for internal use.
+_AS_SENT = "\ufdd0"
+_REWRITTEN = r"[0-9][.eE][-+0-9]|-0\s*[,}\]]"
+_OTHER_TEXT = r'\G(?:[^"0-9\-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
+_EACH_NUMBER = rf"(?s)({_OTHER_TEXT})({_NUMBER})(?=\s*+[,}}\]])"
+
+
+def _numbers_as_sent(text: Column) -> Column:
+    """The text with its numbers as marked strings, where the parser would change one; invalid text stays invalid."""
+    marked = F.regexp_replace(text, _EACH_NUMBER, f'$1"{_AS_SENT}$2{_AS_SENT}"')
+    return F.when(text.rlike(_REWRITTEN) & ~text.contains(F.lit(_AS_SENT)), marked).otherwise(text)
+
 
 def parse_json(value: str | Column = "value") -> Column:
     """The message parsed once into a struct of the 28 record fields as text.
 
     Strings come through as given; numbers, booleans and nested values as
     their JSON text. Anything but one complete JSON object gives a NULL struct.
-    The text is parsed as the first of two array elements, the second a closing
-    mark, so text after the object or a second object can't pass unseen.
+    The text is parsed as the first of two array elements. The second is a closing
+    mark with the text's digest, which no text can contain itself, so text after
+    the object or a second object can't pass unseen.
     """
     text = F.col(value) if isinstance(value, str) else value
-    marked = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END}":"1"}}]')), _TEXT_SCHEMA, _JSON_OPTIONS)
-    whole = F.transform(F.array(marked), lambda m: F.when((F.size(m) == 2) & (F.get(m, F.lit(1))[END] == "1"), F.get(m, F.lit(0))))
+    digest = F.md5(text)
+    closed = F.concat(F.lit("["), _numbers_as_sent(text), F.lit(f',{{"{END}":"'), digest, F.lit('"}]'))
+    marked = F.from_json(closed, _TEXT_SCHEMA, _JSON_OPTIONS)
+    whole = F.transform(F.array(marked), lambda m: F.when((F.size(m) == 2) & (F.get(m, F.lit(1))[END] == digest), F.get(m, F.lit(0))))
     return F.get(whole, F.lit(0))
 
 
@@ -66,7 +88,8 @@ def is_object(r: Column) -> Column:
 
 def member_text(r: Column, name: str) -> Column:
     """A member's value as text: strings as given, other JSON values as their JSON text."""
-    return r.getField(name)
+    text = r.getField(name)
+    return F.when(text.contains(F.lit(_AS_SENT)), F.regexp_replace(text, f'"?{_AS_SENT}"?', "")).otherwise(text)
 
 
 def integer_from_text(text: Column, sql_type: str) -> Column:
@@ -114,6 +137,7 @@ def parse_timestamp(text: str | Column) -> Column:
     return F.when(t.rlike(TIMESTAMP_TEXT), t.try_cast("timestamp_ntz"))
 
 
+@cache
 def rejection_reason(dates_are_text: bool = True) -> Column:
     """First failed check of a decoded record, or NULL when it can be loaded.
 
@@ -130,7 +154,8 @@ def rejection_reason(dates_are_text: bool = True) -> Column:
     return F.coalesce(*checks)
 
 
-def typed_record(age_integer: bool = False) -> list[Column]:
+@cache
+def typed_record(age_integer: bool = False) -> tuple[Column, ...]:
     """Decoded record columns converted to the target's types."""
     out = []
     for name, kind in S.RECORD_FIELDS:
@@ -141,7 +166,7 @@ def typed_record(age_integer: bool = False) -> list[Column]:
             out.append(integer_from_text(F.trim(c), "int").alias(name))
         else:
             out.append(c.cast(_spark_type(kind)).alias(name))
-    return out
+    return tuple(out)
 
 
 def _spark_type(kind: str) -> T.DataType:

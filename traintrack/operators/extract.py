@@ -161,6 +161,11 @@ def registrations_with_code(registration: DataFrame, province: DataFrame) -> Dat
     return registration.join(p, registration["province_id"] == p["_pid"], "left").drop("_pid")
 
 
+def has_pages(sql_text: str) -> bool:
+    """Whether a query text has both paging placeholders."""
+    return "%(limit)s" in sql_text and "%(offset)s" in sql_text
+
+
 def custom_extract(spark: SparkSession, tables: dict[str, DataFrame], sql_text: str | None) -> DataFrame | None:
     """Runs a user-supplied extract query over the sources registered as views.
 
@@ -173,6 +178,6 @@ def custom_extract(spark: SparkSession, tables: dict[str, DataFrame], sql_text:
         return None
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
-    if "%(limit)s" in sql_text and "%(offset)s" in sql_text:
+    if has_pages(sql_text):
         sql_text = sql_text.replace("%(limit)s", "ALL").replace("%(offset)s", "0")
     return spark.sql(sql_text)

@@ -33,8 +33,13 @@ def registration_order() -> list[Column]:
 
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """Adds ``rank`` 1..N in ``order``; fully tied rows take consecutive ranks."""
-    work_root_ready(df)
-    sorted_rows = df.orderBy(*order).checkpoint(eager=True)
+    return numbered(df.orderBy(*order), rank_col)
+
+
+def numbered(ordered: DataFrame, rank_col: str = "rank") -> DataFrame:
+    """Adds the place 1..N of each row in a DataFrame that is already in order, whatever the order is."""
+    work_root_ready(ordered)
+    sorted_rows = ordered.checkpoint(eager=True)
     positioned = sorted_rows.select(
         "*",
         F.spark_partition_id().alias("_pid"),

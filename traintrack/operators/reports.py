@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from traintrack import schemas as S
 from traintrack.functions import derive as D
 from traintrack.operators import extract as X
+from traintrack.operators import history as H
+
 
 def rows() -> F.Column:
     """Row count aggregate."""
@@ -342,3 +344,32 @@ def province_training_funnel(records: DataFrame) -> DataFrame:
         F.sum("_post").cast("bigint").alias("with_post"),
         F.sum("_pass").cast("bigint").alias("passed_post"),
     )
+
+
+def repeat_training_retention(people: DataFrame, pre_test: DataFrame, post_test: DataFrame) -> DataFrame:
+    """Each registration that follows another of the same person, with the score kept since the last post-test.
+
+    ``people`` comes from :func:`dated_people`, stored. A registration's score is its
+    best sitting, NULL without one.
+    """
+    follows = H.with_previous(people, "nrc_digits", ["reg_date", "id"], F.to_date("reg_date"), "visit")
+    pairs = follows.filter("previous is not null").select(
+        F.col("id").alias("staffid"),
+        F.col("previous.id").alias("previous_staffid"),
+        F.timestamp_diff("DAY", F.col("previous.reg_date"), F.col("reg_date")).cast("int").alias("days_between"),
+    )
+
+    def best(test: DataFrame, table: str, key: str, score: str) -> DataFrame:
+        return test.groupBy(F.col("id").alias(key)).agg(F.max(D.test_score(S.TEST_ITEMS[table])).alias(score))
+
+    scored = pairs.join(best(post_test, "post_test", "previous_staffid", "previous_posttest"), "previous_staffid", "left").join(
+        best(pre_test, "pre_test", "staffid", "pretest"), "staffid", "left"
+    )
+    change = (F.col("pretest") - F.col("previous_posttest")).alias("change")
+    return scored.select("staffid", "previous_staffid", "days_between", "previous_posttest", "pretest", change)
+
+
+def dated_people(registration: DataFrame) -> DataFrame:
+    """Registrations with a date and a national id: the id's digits tell who it is, however it was typed."""
+    who = registration.select("id", "reg_date", D.nrc_digits().alias("nrc_digits"), F.struct("id", "reg_date").alias("visit"))
+    return who.filter("nrc_digits is not null and reg_date is not null")

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from traintrack import schemas as S
 from traintrack.functions import derive as D
 from traintrack.functions import messages as M
+from traintrack.operators import decode as C
 from traintrack.operators import extract as X
 from traintrack.operators import ordering as O
+from traintrack.operators import upsert as U
 from traintrack.plans.common import log, written
 from traintrack.session import run_dir, ts_literal
 from traintrack.sources.message_log import append_log, max_offset, read_log
@@ -165,17 +167,85 @@ def publish(records: DataFrame, last_offset: int) -> DataFrame:
     )
 
 
+def _continued_log(s: Sources, log_dir: str | None, job: str) -> tuple[str, int]:
+    """The log to append to and its highest offset; without ``log_dir``, a copy of the source's log."""
+    if log_dir is None:
+        log_dir = f"{run_dir(s.spark, job)}/raw_log"
+        append_log(s.training_messages, log_dir)
+    return log_dir, max_offset(read_log(s.spark, log_dir))
+
+
 def raw_publish(spark: SparkSession, source_dir: str, log_dir: str | None = None) -> DataFrame:
     """Appends every training record as a JSON message to the raw log; returns the appended messages.
 
     ``log_dir`` names an existing log; without it, a copy of the source's log is continued.
     """
     s = Sources(spark, source_dir)
-    if log_dir is None:
-        log_dir = f"{run_dir(spark, 'raw_publish')}/raw_log"
-        append_log(s.training_messages, log_dir)
-    last = max_offset(read_log(spark, log_dir))
+    log_dir, last = _continued_log(s, log_dir, "raw_publish")
     append_log(publish(X.training_records_from(s), last), log_dir)
     sent = read_log(spark, log_dir).filter(F.col("msg_offset") > last)
     log.info("raw_publish sent %d messages", sent.count())
     return sent.select("msg_offset", "msg_partition", "value")
+
+
+def changed_records_publish(spark: SparkSession, source_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Appends only the records that are new or differ from their last message on the log; returns those messages.
+
+    ``log_dir`` is as for :func:`raw_publish`. A second run straight after publishes nothing.
+    """
+    s = Sources(spark, source_dir)
+    log_dir, last = _continued_log(s, log_dir, "changed_records_publish")
+    new_state = U.last_in_extract_order(X.training_records_from(s))
+    published = U.latest_per_key(C.curate(read_log(spark, log_dir)))
+    changed = U.unpublished_changes(new_state, published)
+    numbered = O.global_rank(changed, [F.col(S.KEY).asc()])
+    messages = numbered.select(
+        (F.col("rank") + F.lit(last)).alias("msg_offset"), F.lit(0).alias("msg_partition"), ts_literal().alias("msg_timestamp"),
+        S.KEY, "change", "value",
+    )
+    sent = written(messages, f"{run_dir(spark, 'changed_records_publish')}/sent")
+    append_log(sent, log_dir)
+    log.info("changed_records_publish sent %d messages", sent.count())
+    return sent.select("msg_offset", "msg_partition", S.KEY, "change", "value")
+
+
+# A user's query of recent registrations with their facility, in pages.
+RECENT_REGISTRATIONS = """
+SELECT r.id, r.reg_date, f.facility_name
+FROM registration r LEFT JOIN facility f ON r.facility_id = f.id
+WHERE r.reg_date >= '2024-10-01'
+ORDER BY r.reg_date, r.id
+LIMIT %(limit)s OFFSET %(offset)s
+"""
+
+
+def custom_query_pages(
+    spark: SparkSession, source_dir: str, query: str = RECENT_REGISTRATIONS, page_size: int = 5000, log_dir: str | None = None
+) -> DataFrame:
+    """Runs a user's query over the sources, appends its rows to the raw log and returns them with page and position.
+
+    A query with both paging placeholders runs once without its limit, and its rows
+    are numbered in the order it gives them. One that lacks either runs as it
+    stands, all on page 1. A blank text means the built-in extract in registration
+    order. The columns of the query must not be called page or position.
+    """
+    s = Sources(spark, source_dir)
+    custom = X.custom_extract(spark, {name: s.table(name) for name in S.SOURCE_TABLES}, query)
+    paged = custom is None or X.has_pages(query)
+    rows = X.training_records_from(s).orderBy(*O.registration_order()) if custom is None else custom
+    clash = {"page", "position"} & {c.lower() for c in rows.columns}
+    if clash:
+        raise ValueError(f"rename the query's column {sorted(clash)[0]}")
+    numbered = O.numbered(rows, "position")
+    page = (F.floor((F.col("position") - 1) / page_size) + 1).cast("int") if paged else F.lit(1)
+    result = numbered.select(*rows.columns, page.alias("page"), "position")
+    log_dir, last = _continued_log(s, log_dir, "custom_query_pages")
+    messages = numbered.select(
+        (F.col("position") + F.lit(last)).alias("msg_offset"), F.lit(0).alias("msg_partition"), ts_literal().alias("msg_timestamp"),
+        M.encode_json(numbered, rows.columns).alias("value"),
+    )
+    append_log(messages, log_dir)
+    total = numbered.count()
+    pages = -(-total // page_size) if paged else min(total, 1)
+    log.info("custom_query_pages sent %d rows on %d pages of up to %d", total, pages, page_size if paged else total)
+    return result

@@ -14,8 +14,8 @@ from traintrack.operators import extract as X
 from traintrack.operators import logstats as L
 from traintrack.operators import ordering as O
 from traintrack.operators import upsert as U
-from traintrack.plans.common import written
-from traintrack.session import run_dir, ts_literal
+from traintrack.plans.common import log, written
+from traintrack.session import as_datetime, run_dir, ts_literal
 from traintrack.sources.tables import Sources
 from traintrack.sources.target_store import TargetStore
 
@@ -97,8 +97,8 @@ def message_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def log_head(spark: SparkSession, source_dir: str, n: int = 3) -> DataFrame:
     """The first ``n`` messages of the log by offset, as stored."""
-    log = Sources(spark, source_dir).training_messages
-    return log.orderBy("msg_offset").limit(n).select("msg_offset", "msg_timestamp", "value")
+    messages = Sources(spark, source_dir).training_messages
+    return messages.orderBy("msg_offset").limit(n).select("msg_offset", "msg_timestamp", "value")
 
 
 def load_counts(spark: SparkSession, source_dir: str, batch_size: int = 100) -> DataFrame:
@@ -117,29 +117,28 @@ def load_counts(spark: SparkSession, source_dir: str, batch_size: int = 100) ->
     )
 
 
-def valid_latest_records(decoded: DataFrame, rejects_dir: str | None = None, age_integer: bool = False) -> DataFrame:
-    """Loadable records of a decoded batch: checked, latest per key, in target types.
-
-    Rejected messages are appended to ``rejects_dir`` with their reason first.
-    """
-    checked = C.validated(decoded)
-    if rejects_dir:
-        checked.filter(~F.col("valid")).select(*REJECT_COLUMNS).write.mode("append").parquet(rejects_dir)
-    latest = U.latest_valid_per_key(checked)
+def valid_latest_records(decoded: DataFrame, age_integer: bool = False) -> DataFrame:
+    """Loadable records of a decoded batch: checked, latest per key, in target types."""
+    latest = U.latest_valid_per_key(C.validated(decoded))
     return latest.select("msg_offset", *M.typed_record(age_integer))
 
 
+def _applied(s: Sources, checked: DataFrame, job: str, now: _dt.datetime | str | None, target_dir: str | None) -> DataFrame:
+    """Commits checked messages to the target as one batch, decoded and written once, and returns the target."""
+    store = TargetStore(s.spark, f"{target_dir or run_dir(s.spark, job)}/target", initial=s.path("capacity_building"))
+    n, valid = store.apply(checked, as_datetime(now), note=job)
+    log.info("%s: %d messages upserted, %d rejected", job, valid, n - valid)
+    store.fold_if_due()
+    return store.read()
+
+
 def keyed_upsert(
     spark: SparkSession, source_dir: str, now: _dt.datetime | str | None = None, target_dir: str | None = None
 ) -> DataFrame:
-    """Merges the whole decoded log into the target; the new snapshot becomes current once complete."""
+    """Merges the whole decoded log into the target; it counts once it is complete."""
     s = Sources(spark, source_dir)
-    base = target_dir or run_dir(spark, "keyed_upsert")
-    store = TargetStore(spark, f"{base}/target", initial=s.path("capacity_building"))
-    records = valid_latest_records(C.curate(s.training_messages), f"{base}/rejects")
-    merged = U.merge_records(store.read(hidden=True), records, ts_literal(now))
-    store.commit(merged, note="keyed_upsert")
-    return store.read()
+    checked = C.validated(C.curate(s.training_messages, keep=["msg_partition"]))
+    return _applied(s, checked, "keyed_upsert", now, target_dir)
 
 
 def audit_columns(spark: SparkSession, source_dir: str, now: _dt.datetime | str | None = None) -> DataFrame:
@@ -152,15 +151,9 @@ def audit_columns(spark: SparkSession, source_dir: str, now: _dt.datetime | str
 def bypass_curation(
     spark: SparkSession, source_dir: str, now: _dt.datetime | str | None = None, target_dir: str | None = None
 ) -> DataFrame:
-    """Loads the raw log straight into the target; unparsable messages go to the rejects too."""
+    """Loads the raw log straight into the target; unparsable messages are rejected too."""
     s = Sources(spark, source_dir)
-    base = target_dir or run_dir(spark, "bypass_curation")
-    checked = C.raw_rejection(s.training_messages)
-    checked.filter(~F.col("valid")).select(*REJECT_COLUMNS).write.mode("append").parquet(f"{base}/rejects")
-    latest = U.latest_valid_per_key(checked).select("msg_offset", *M.typed_record())
-    store = TargetStore(spark, f"{base}/target", initial=s.path("capacity_building"))
-    store.commit(U.merge_records(store.read(hidden=True), latest, ts_literal(now)), note="bypass_curation")
-    return store.read()
+    return _applied(s, C.raw_rejection(s.training_messages, keep=["msg_partition"]), "bypass_curation", now, target_dir)
 
 
 def direct_target_refresh(
@@ -216,15 +209,19 @@ def create_target(
     init: bool = True,
     start_from_source: bool = True,
 ) -> DataFrame:
-    """Creates the empty target when absent and returns its rows; an existing target is left as it is."""
+    """Creates the empty target when absent and returns its rows; an existing target is left as it is.
+
+    Its key, staffid, is checked whenever a new state is committed.
+    """
     s = Sources(spark, source_dir)
     base = target_dir or run_dir(spark, "create_target")
     store = TargetStore(spark, f"{base}/target", initial=s.path("capacity_building") if start_from_source else None)
     store.create(age_type=age_type, init=init)
     if not store.exists():
         return spark.createDataFrame([], S.target_schema(age_type))
-    path = store.current_path()
-    return spark.read.parquet(path).select(*S.TARGET_COLUMNS)
+    stored = spark.read.parquet(store.current_path()).select(*S.TARGET_COLUMNS)
+    # A file's columns may all be NULL. The store refuses a state with a missing key, so the default below is never taken.
+    return stored.withColumn(S.KEY, F.coalesce(S.KEY, F.lit(0).cast("bigint")))
 
 
 def target_layout(spark: SparkSession, source_dir: str, out_dir: str | None = None, files_hint: int | None = None) -> DataFrame:

@@ -10,6 +10,8 @@ from traintrack.operators import extract as X
 from traintrack.operators import identity as I
 from traintrack.operators import models as M
 from traintrack.operators import reports as R
+from traintrack.plans.common import written
+from traintrack.session import run_dir
 from traintrack.sources.tables import Sources
 
 
@@ -185,3 +187,10 @@ def item_response_calibration(spark: SparkSession, source_dir: str, rounds: int
 def province_training_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Registrations per province code and year that sat the pre-test, the post-test, and passed it."""
     return R.province_training_funnel(X.training_records_from(_s(spark, source_dir)))
+
+
+def repeat_training_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of the last post-test score is left at a person's next pre-test."""
+    s = _s(spark, source_dir)
+    people = written(R.dated_people(s.registration), f"{run_dir(spark, 'repeat_training_retention')}/people")
+    return R.repeat_training_retention(people, s.pre_test, s.post_test)

@@ -61,6 +61,13 @@ def utc_now() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
 
 
+def as_datetime(value: _dt.datetime | str | None) -> _dt.datetime:
+    """A write time given as such, as text or not at all, which means now."""
+    if value is None:
+        return utc_now()
+    return _dt.datetime.fromisoformat(value) if isinstance(value, str) else value
+
+
 def ts_literal(value: _dt.datetime | str | None = None) -> Column:
     """A zone-less timestamp literal; ``None`` means now."""
     if value is None:

@@ -132,6 +132,10 @@ class Sources:
     def capacity_building(self) -> DataFrame:
         return self.table("capacity_building")
 
+    @cached_property
+    def load_batches(self) -> DataFrame:
+        return self.table("load_batches")
+
     def tests(self) -> dict[str, DataFrame]:
         """The four test tables by their short test label."""
         return {
