@@ -81,7 +81,7 @@ def test_components_are_eigenvectors_of_the_distinct_vectors(spark, size):
 
 def test_directions_without_spread_are_left_out(spark):
     # All vectors lie on a line, in equal steps along both axes of a plane, or in one point.
-    line = [(i, [i, 2 * i, 0.0]) for i in range(9)]
+    line = [(i, [float(i), 2.0 * i, 0.0]) for i in range(9)]
     assert {r.component for r in whiten(table(spark, line)).collect()} == {1}
     square = [(i, [float(i % 3), float(i // 3), 5.0]) for i in range(9)]
     found = whiten(table(spark, square)).collect()
