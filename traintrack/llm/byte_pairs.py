@@ -10,11 +10,11 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traintrack.llm.texts import per_batch, read_documents, tokenizer_path
+from traintrack.llm.texts import STRETCHES, per_batch, read_documents, tokenizer_path
 
 TOKENIZER = "byte_bpe_50k.json"
 KEPT_PAIRS = 150_000
-KEPT_WORDS = 150_000
+KEPT_WORDS = 400_000
 ROWS_AT_ONCE = 500
 # The split pattern of byte-level tokenizers: contractions, letters, digits, other signs, white space.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -116,14 +116,12 @@ class MergeAutomaton:
         return arcs
 
 
-class Encoder(dict):
+class Pieces(dict):
     """Packed token ids by pre-token, kept while there is room."""
 
     def __init__(self, automaton: MergeAutomaton):
         super().__init__()
         self.automaton = automaton
-        self.split = regex.compile(PIECES).findall
-        self.specials = regex.compile("(" + "|".join(map(regex.escape, automaton.special)) + ")") if automaton.special else None
 
     def __missing__(self, piece: str) -> bytes:
         packed = b"".join(map(self.automaton.packed.__getitem__, self.automaton.path(piece.encode())))
@@ -133,14 +131,32 @@ class Encoder(dict):
             self[piece] = packed
         return packed
 
+
+class Encoder(dict):
+    """Packed token ids by stretch of text, so that only new stretches are split into pre-tokens."""
+
+    def __init__(self, automaton: MergeAutomaton):
+        super().__init__()
+        self.special = automaton.special
+        self.pieces = Pieces(automaton)
+        self.split = regex.compile(PIECES).findall
+        self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
+
+    def __missing__(self, stretch: str) -> bytes:
+        packed = b"".join(map(self.pieces.__getitem__, self.split(stretch)))
+        if len(self) >= KEPT_WORDS:
+            self.clear()
+        if len(stretch) < 100:
+            self[stretch] = packed
+        return packed
+
     def encode(self, text: str | None) -> bytes:
         """Token ids of a text as unsigned 32-bit little-endian numbers."""
         if not text:
             return b""
-        special = self.automaton.special
-        parts = self.specials.split(text) if self.specials and any(s in text for s in special) else [text]
+        parts = self.specials.split(text) if self.specials and any(s in text for s in self.special) else [text]
         return b"".join(
-            np.array([special[p]], "<u4").tobytes() if p in special else b"".join(map(self.__getitem__, self.split(p)))
+            self.special[p].to_bytes(4, "little") if p in self.special else b"".join(map(self.__getitem__, STRETCHES.findall(p)))
             for p in parts
         )
 

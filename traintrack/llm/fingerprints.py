@@ -103,4 +103,5 @@ def find_near(prints: DataFrame, queries: DataFrame) -> DataFrame:
     tables = known.select("fingerprint", "n", F.explode(F.array(*(_block("fingerprint", t) for t in range(BLOCKS)))).alias("block"))
     near = (F.col("asked_block") == F.col("block")) & (distance(F.col("query"), F.col("fingerprint")) <= RADIUS)
     first = F.shiftright("block", BLOCK_BITS) == _first_table("query", "fingerprint")
-    return looked_up.join(tables, near & first).select("query", "fingerprint", "n")
+    # Every query looks up hundreds of blocks, which the planner doesn't foresee when it picks a side to broadcast.
+    return looked_up.hint("merge").join(tables, near & first).select("query", "fingerprint", "n")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -15,6 +16,8 @@ from traintrack.session import run_dir
 # One or more characters that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = r"[\x20\x09-\x0D]+"
 KEPT_WORDS = 400_000
+# Stretches of text that tokenizers never join: each ends before a space that follows anything but white space.
+STRETCHES = re.compile(r"(?s).[^ ]*(?:(?<=\s) +[^ ]*)*")
 
 
 def read_documents(spark: SparkSession, source_dir: str) -> DataFrame:

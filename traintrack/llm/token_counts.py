@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import unicodedata
-from collections import Counter, defaultdict
+from array import array
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -47,7 +48,11 @@ class PieceCounts(dict):
 
 
 class Words(dict):
-    """For words as they stand in texts: tokens in pieces of the tokenizer's own vocabulary, and all other pieces."""
+    """Numbers by word as it stands in texts, with what each word holds.
+
+    ``sure`` has the words' tokens in pieces of the tokenizer's own vocabulary. All
+    other pieces have numbers too; those of a word are ``held[first[word]:first[word + 1]]``.
+    """
 
     def __init__(self, tokenizer: str):
         super().__init__()
@@ -57,18 +62,42 @@ class Words(dict):
         self.known = dict(counts)
         special = [t.content for t in counts.tokenizer.get_added_tokens_decoder().values()]
         self.special = regex.compile("|".join(map(regex.escape, special))) if special else None
+        self.clear()
 
-    def __missing__(self, word: bytes) -> tuple[int, list[str]]:
+    def clear(self) -> None:
+        """Forgets all words and pieces; call it between batches."""
+        super().clear()
+        self.sure, self.first, self.held = array("q"), array("q", [0]), array("q")
+        self.pieces: dict[str, int] = {}
+
+    def __missing__(self, word: bytes) -> int:
         text, sure = word.decode(), 0
         if self.special and b"<" in word:
             sure = len(self.special.findall(text))
             text = self.special.sub(" ", text)
-        pieces = PIECES.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
-        entry = sure + sum(self.known.get(p, 0) for p in pieces), [p for p in pieces if p not in self.known]
-        if len(self) >= KEPT_WORDS:
-            self.clear()
-        self[word] = entry
-        return entry
+        for piece in PIECES.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()):
+            tokens = self.known.get(piece)
+            if tokens is None:
+                self.held.append(self.pieces.setdefault(piece, len(self.pieces)))
+            else:
+                sure += tokens
+        number = self[word] = len(self.sure)
+        self.sure.append(sure)
+        self.first.append(len(self.held))
+        return number
+
+    def of(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Sure tokens per text; then, by piece and text, the other pieces, their texts and how often they occur."""
+        found = [t.split() for t in texts]
+        row = np.repeat(np.arange(len(texts)), [len(f) for f in found])
+        number = np.fromiter(map(self.__getitem__, chain.from_iterable(found)), np.int64, len(row))
+        sure, first, held = (np.array(x, np.int64) for x in (self.sure, self.first, self.held))
+        totals = np.bincount(row, sure[number], len(texts)).astype(np.int64)
+        each = first[number + 1] - first[number]
+        row, number, each = row[each > 0], number[each > 0], each[each > 0]
+        at = np.arange(each.sum()) + np.repeat(first[number] - np.cumsum(each) + each, each)
+        pairs, times = np.unique(held[at] * len(texts) + np.repeat(row, each), return_counts=True)
+        return totals, *np.divmod(pairs, max(len(texts), 1)), times
 
 
 @lru_cache(maxsize=1)
@@ -76,7 +105,7 @@ def _words_of(tokenizer: str) -> Words:
     return Words(tokenizer)
 
 
-def _packed(values: list[int]) -> bytes:
+def _packed(values: list[int] | np.ndarray) -> bytes:
     return np.array(values, np.uint32).tobytes()
 
 
@@ -91,31 +120,24 @@ def _piece_frequencies(docs: DataFrame, tokenizer: str, parts: int) -> DataFrame
         words, batches = _words_of(tokenizer), iter(range(2**31))
 
         def step(batch):
+            if len(words) > KEPT_WORDS:
+                words.clear()
             number = TaskContext.get().partitionId() << 32 | next(batches)
-            sure, lengths, where = [], [], defaultdict(list)
-            for row, text in enumerate(batch["text"].to_pylist()):
-                raw = (text or "").encode()
-                tokens, others = 0, Counter()
-                for word, times in Counter(raw.split()).items():
-                    known, pieces = words[word]
-                    tokens += known * times
-                    for piece in pieces:
-                        others[piece] += times
-                for piece, times in others.items():
-                    where[piece] += (row, times)
-                sure.append(tokens)
-                lengths.append(len(raw))
-            by_part = defaultdict(list)
-            for piece in where:
-                by_part[xxhash.xxh64_intdigest(piece) % parts].append(piece)
+            texts = [(t or "").encode() for t in batch["text"].to_pylist()]
+            sure, piece, row, times = words.of(texts)
+            names, (own, starts, each) = list(words.pieces), np.unique(piece, return_index=True, return_counts=True)
+            named = [names[p] for p in own.tolist()]
+            target = np.array([xxhash.xxh64_intdigest(n) % parts for n in named], np.int64)
             out = [(number % parts, None, b"", b"", b"")]
-            for part, pieces in by_part.items():
-                pairs = np.array([x for p in pieces for x in where[p]], np.uint32).reshape(-1, 2)
-                out.append((part, " ".join(pieces), _packed([len(where[p]) // 2 for p in pieces]), pairs[:, 0].tobytes(), pairs[:, 1].tobytes()))
+            order = np.argsort(target, kind="stable")
+            for mine in np.split(order, np.flatnonzero(np.diff(target[order])) + 1) if len(order) else []:
+                at = np.concatenate([np.arange(s, s + n) for s, n in zip(starts[mine].tolist(), each[mine].tolist())])
+                texts_of = " ".join([named[p] for p in mine.tolist()])
+                out.append((int(target[mine[0]]), texts_of, _packed(each[mine]), _packed(row[at]), _packed(times[at])))
             columns = dict(zip(("part", "pieces", "rows_each", "rows", "times"), map(list, zip(*out)), strict=True))
             ids = np.array([i if i is not None else 0 for i in batch["doc_id"].to_pylist()], np.int64).tobytes()
             missing = _packed([i is None for i in batch["doc_id"].to_pylist()])
-            header = [ids, missing, np.array(lengths, np.int64).tobytes(), np.array(sure, np.int64).tobytes()]
+            header = [ids, missing, np.array([len(t) for t in texts], np.int64).tobytes(), sure.tobytes()]
             return {"batch": [number] * len(out), **columns, "listed": [header] + [None] * (len(out) - 1)}
 
         return step

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -18,17 +17,20 @@ from pyspark.sql import functions as F
 
 from traintrack.llm.byte_pairs import arc_labels, read_tokenizer
 from traintrack.llm.perfect_hash import PerfectHash
-from traintrack.llm.texts import read_documents, stored, tokenizer_path
+from traintrack.llm.texts import STRETCHES, read_documents, stored, tokenizer_path
 
 TOKENIZER_A, TOKENIZER_B = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # Pairs of tokens are kept in so many tables, by the first token; no table can hold more pairs than the vocabularies allow.
 TABLES = 64
 TASKS_AT_ONCE = 32
 ROWS_AT_ONCE = 1000
-KEPT_STRETCHES = 300_000
+KEPT_STRETCHES = 400_000
 KEPT_PAIRS = 4_000_000
-# Both tokenizers always cut before a space that follows anything but white space.
-STRETCHES = re.compile(r"(?s).[^ ]*(?:(?<=\s) +[^ ]*)*")
+
+
+def _expanded(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers start, start + 1, ... of every range, one range after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
 class Aligner(dict):
@@ -44,67 +46,107 @@ class Aligner(dict):
         self.a.no_truncation()
         self.a.no_padding()
         self.a.encode_special_tokens = True
-        self.bytes_a = arc_labels(tokenizer_a)
-        pieces = enumerate(self.b.id_to_piece(list(range(self.b.get_piece_size()))))
-        self.bytes_b = {i: bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces}
+        labels, pieces = arc_labels(tokenizer_a), self.b.id_to_piece(list(range(self.b.get_piece_size())))
+        self.bytes_a = [labels.get(i, b"") for i in range(max(labels) + 1)]
+        self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.length_a, self.length_b = (np.array([len(t) for t in own]) for own in (self.bytes_a, self.bytes_b))
+        self.names = np.array([str(i) for i in range(max(len(labels), len(pieces)) + 1)], object)
         self.blank = self.b.piece_to_id("▁")
-        self.n_b = len(self.bytes_b)
+        self.n_b = len(pieces)
         self.clear()
 
     def clear(self) -> None:
+        """Forgets all stretches."""
         super().clear()
         self.groups: list[str] = []
-        self.sizes: list[tuple[int, int, int, int]] = []
-        self.keys: list[np.ndarray] = []
-        self.times: list[np.ndarray] = []
-        self.n_pairs = 0
+        self.sizes = np.zeros((0, 4), np.int64)
+        self.first = np.zeros(1, np.int64)
+        self.keys, self.times = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def make_room(self) -> None:
-        """Forgets all stretches once there are too many; call it between batches."""
-        if len(self) > KEPT_STRETCHES or self.n_pairs > KEPT_PAIRS:
+        """Starts afresh once there are too many stretches or pairs; call it between batches."""
+        if len(self) > KEPT_STRETCHES or len(self.keys) > KEPT_PAIRS:
             self.clear()
 
-    def learn(self, stretches: list[str]) -> None:
-        in_a = self.a.encode_batch_fast(stretches, add_special_tokens=False)
-        in_b = self.b.encode([s[1:] for s in stretches], num_threads=1)
-        for stretch, a, b in zip(stretches, in_a, in_b, strict=True):
-            self[stretch] = len(self.groups)
-            groups, sizes, keys, times = self.aligned(stretch.encode("utf-8", "surrogatepass"), a.ids, b or [self.blank])
-            self.groups.append(groups)
-            self.sizes.append(sizes)
-            self.keys.append(keys)
-            self.times.append(times)
-            self.n_pairs += len(keys)
-
-    def aligned(self, text: bytes, a: list[int], b: list[int]) -> tuple:
-        """Groups as text, the numbers of tokens, groups and links, and each linked pair with its number of links.
-
-        The number of tokens is -1 if the tokens' bytes don't give the text back.
+    def learn(self, stretches: list[str], with_groups: bool) -> None:
+        """Encodes and aligns new stretches, all at once.
+
+        Per stretch that gives the numbers of tokens, groups and links, the groups as
+        text and each linked pair with its number of links. The number of tokens is -1
+        if the tokens' bytes don't give the text back.
         """
-        own_a, own_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        if b"".join(own_a) != text or b"".join(own_b) != text:
-            return "", (-1, 0, 0, 0), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        if len(a) == len(b) == 1:
-            return f"{a[0]}|{b[0]}", (1, 1, 1, 1), np.array([a[0] * self.n_b + b[0]]), np.ones(1, np.int64)
-        ends_a, ends_b = np.cumsum([len(t) for t in own_a]), np.cumsum([len(t) for t in own_b])
-        both = np.intersect1d(ends_a, ends_b)
-        cuts_a, cuts_b = (np.searchsorted(ends, both, "right").tolist() for ends in (ends_a, ends_b))
-        groups, keys, times, links, i, j = [], [], [], 0, 0, 0
-        for next_i, next_j in zip(cuts_a, cuts_b, strict=True):
-            group_a, group_b = a[i:next_i], b[j:next_j]
-            groups.append(",".join(map(str, group_a)) + "|" + ",".join(map(str, group_b)))
-            (ids_a, n_a), (ids_b, n_b) = (np.unique(g, return_counts=True) for g in (group_a, group_b))
-            keys.append((ids_a[:, None] * self.n_b + ids_b).ravel())
-            times.append((n_a[:, None] * n_b).ravel())
-            links += len(group_a) * len(group_b)
-            i, j = next_i, next_j
-        keys, place = np.unique(np.concatenate(keys), return_inverse=True)
-        return ";".join(groups), (len(a), len(b), len(groups), links), keys, np.bincount(place, np.concatenate(times)).astype(np.int64)
+        if not stretches:
+            return
+        ids_a = [e.ids for e in self.a.encode_batch_fast(stretches, add_special_tokens=False)]
+        ids_b = [ids or [self.blank] for ids in self.b.encode([s[1:] for s in stretches], num_threads=1)]
+        texts = [s.encode("utf-8", "surrogatepass") for s in stretches]
+        good = np.array([
+            b"".join(map(self.bytes_a.__getitem__, a)) == text == b"".join(map(self.bytes_b.__getitem__, b))
+            for text, a, b in zip(texts, ids_a, ids_b, strict=True)
+        ])
+        kept = np.flatnonzero(good)
+        n_a, n_b = (np.fromiter((len(ids[i]) for i in kept), np.int64, len(kept)) for ids in (ids_a, ids_b))
+        flat_a, flat_b = (np.fromiter(chain.from_iterable(ids[i] for i in kept), np.int64, n.sum()) for ids, n in ((ids_a, n_a), (ids_b, n_b)))
+        ends_a, ends_b = np.cumsum(self.length_a[flat_a]), np.cumsum(self.length_b[flat_b])
+        ends = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        stretch_ends = np.cumsum([len(texts[i]) for i in kept])
+        stretch = np.searchsorted(stretch_ends, ends)
+        group_a, group_b = np.searchsorted(ends, ends_a), np.searchsorted(ends, ends_b)
+        in_a, in_b = np.bincount(group_a, minlength=len(ends)), np.bincount(group_b, minlength=len(ends))
+
+        sizes = np.full((len(stretches), 4), [-1, 0, 0, 0])
+        links = np.bincount(stretch, in_a * in_b, len(kept)).astype(np.int64)
+        sizes[kept] = np.column_stack([n_a, n_b, np.bincount(stretch, minlength=len(kept)), links])
+        keys, times, owner = self._pairs(flat_a, flat_b, in_a, in_b, stretch)
+        each = np.bincount(kept[owner], minlength=len(stretches))
+
+        known = len(self.groups)
+        self.update(zip(stretches, range(known, known + len(stretches)), strict=True))
+        self.groups += self._as_text(len(stretches), kept, flat_a, flat_b, group_a, group_b, stretch) if with_groups else [""] * len(stretches)
+        self.sizes = np.concatenate([self.sizes, sizes])
+        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(each)])
+        self.keys, self.times = np.concatenate([self.keys, keys]), np.concatenate([self.times, times])
+
+    def _pairs(self, a: np.ndarray, b: np.ndarray, in_a: np.ndarray, in_b: np.ndarray, stretch: np.ndarray) -> tuple:
+        """Distinct linked pairs of each stretch, their numbers of links, and the stretch, in its order.
+
+        Tokens that repeat within a group are counted before they are paired.
+        """
+        groups = np.arange(len(in_a))
+
+        def distinct(ids: np.ndarray, sizes: np.ndarray) -> tuple:
+            own, n = np.unique(np.repeat(groups, sizes) << 32 | ids, return_counts=True)
+            return own & 0xFFFFFFFF, n, np.bincount(own >> 32, minlength=len(groups))
+
+        (a, n_a, in_a), (b, n_b, in_b) = distinct(a, in_a), distinct(b, in_b)
+        first_b = np.repeat(np.cumsum(in_b) - in_b, in_a)
+        per_a = np.repeat(in_b, in_a)
+        other = _expanded(first_b, per_a)
+        keys, links = np.repeat(a, per_a) * self.n_b + b[other], np.repeat(n_a, per_a) * n_b[other]
+        span = len(self.bytes_a) * self.n_b
+        pairs, place = np.unique(np.repeat(np.repeat(stretch, in_a), per_a) * span + keys, return_inverse=True)
+        owner, keys = np.divmod(pairs, span)
+        return keys, np.bincount(place, links, len(pairs)).astype(np.int64), owner
+
+    def _as_text(self, n: int, kept: np.ndarray, a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray, stretch: np.ndarray) -> list[str]:
+        """The groups of each stretch, such as ``a1,a2|b1;a3|b2``."""
+        side = np.repeat([0, 1], [len(a), len(b)])
+        group = np.concatenate([group_a, group_b])
+        order = np.argsort(group * 2 + side, kind="stable")
+        side, group = side[order], group[order]
+        next_side, next_group = np.append(side[1:], 0), np.append(group[1:], -1)
+        ends = np.append(stretch, -1)
+        mark = np.where(next_group != group, np.where(ends[next_group] != ends[group], 3, 2), np.where(next_side != side, 1, 0))
+        words = np.empty(2 * len(order), object)
+        words[::2], words[1::2] = self.names[np.concatenate([a, b])[order]], np.array([",", "|", ";", "\n"], object)[mark]
+        groups = np.full(n, "", object)
+        groups[kept] = "".join(words.tolist()).split("\n")[: len(kept)]
+        return groups.tolist()
 
 
 @lru_cache(maxsize=1)
-def aligner_of(tokenizer_a: str, tokenizer_b: bytes) -> Aligner:
-    """The aligner of two tokenizers, kept from task to task."""
+def aligner_of(tokenizer_a: str, tokenizer_b: bytes, with_groups: bool) -> Aligner:
+    """The aligner of two tokenizers, kept from task to task; ``with_groups`` tells if its groups are kept as text."""
     return Aligner(tokenizer_a, tokenizer_b)
 
 
@@ -121,25 +163,26 @@ class Batch:
     @classmethod
     def of(cls, aligner: Aligner, texts: list[str | None], with_groups: bool) -> Batch:
         found = [STRETCHES.findall(" " + t) if t else [] for t in texts]
-        aligner.learn([s for s in dict.fromkeys(chain.from_iterable(found)) if s not in aligner])
+        aligner.learn([s for s in dict.fromkeys(chain.from_iterable(found)) if s not in aligner], with_groups)
         row = np.repeat(np.arange(len(texts)), [len(f) for f in found])
         number = np.fromiter(map(aligner.__getitem__, chain.from_iterable(found)), np.int64, len(row))
-        sizes = np.array(aligner.sizes or [(0, 0, 0, 0)], np.int64)
         lost = np.zeros(len(texts), bool)
-        lost[row[sizes[number, 0] < 0]] = True
+        lost[row[aligner.sizes[number, 0] < 0]] = True
         row, number = row[~lost[row]], number[~lost[row]]
-        totals = np.column_stack([np.bincount(row, column, len(texts)) for column in sizes[number].T]).astype(np.int64)
-        names = aligner.groups
-        groups = ["" if gone or not f else ";".join([names[aligner[s]] for s in f]) for f, gone in zip(found, lost.tolist())] if with_groups else []
-
-        once, repeats = np.unique(row * len(names) + number, return_counts=True) if len(row) else (row, row)
+        totals = np.column_stack([np.bincount(row, column, len(texts)) for column in aligner.sizes[number].T]).astype(np.int64)
+        names, groups = aligner.groups, []
+        if with_groups:
+            cuts = np.cumsum(np.bincount(row, minlength=len(texts)))
+            numbers = number.tolist()
+            groups = [";".join(map(names.__getitem__, numbers[a:b])) for a, b in zip([0, *cuts[:-1].tolist()], cuts.tolist())]
+
+        once, repeats = np.unique(row * len(names) + number, return_counts=True)
         row, number = np.divmod(once, max(len(names), 1))
-        each = np.fromiter((len(aligner.keys[n]) for n in number.tolist()), np.int64, len(number))
-        keys = np.concatenate([aligner.keys[n] for n in number.tolist()]) if len(number) else np.zeros(0, np.int64)
-        times = np.concatenate([aligner.times[n] for n in number.tolist()]) if len(number) else np.zeros(0, np.int64)
+        each = aligner.first[number + 1] - aligner.first[number] if len(number) else number
+        at = _expanded(aligner.first[number], each)
         span = len(aligner.bytes_a) * aligner.n_b
-        pairs, place = np.unique(np.repeat(row, each) * span + keys, return_inverse=True)
-        times = np.bincount(place, times * np.repeat(repeats, each), len(pairs)).astype(np.int64)
+        pairs, place = np.unique(np.repeat(row, each) * span + aligner.keys[at], return_inverse=True)
+        times = np.bincount(place, aligner.times[at] * np.repeat(repeats, each), len(pairs)).astype(np.int64)
         return cls(totals, groups, *np.divmod(pairs, span), times)
 
 
@@ -174,7 +217,7 @@ def _pairs_seen(docs: DataFrame, tokenizers: tuple[str, bytes]) -> DataFrame:
     """Per task and table, the distinct linked pairs and in how many of the task's documents each occurs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, seen = aligner_of(*tokenizers), []
+        aligner, seen = aligner_of(*tokenizers, False), []
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 aligner.make_room()
@@ -238,7 +281,7 @@ def _asked(docs: DataFrame, tokenizers: tuple[str, bytes]) -> DataFrame:
     """Documents aligned again: per batch one row with their own figures, and one per table with the pairs to look up there."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, task, number = aligner_of(*tokenizers), TaskContext.get().partitionId(), 0
+        aligner, task, number = aligner_of(*tokenizers, True), TaskContext.get().partitionId(), 0
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 aligner.make_room()
@@ -331,7 +374,7 @@ def link_tokens(docs: DataFrame, tokenizer_a: str, tokenizer_b: bytes) -> DataFr
     asked = stored(_asked(docs, tokenizers), "token_links")
     links = asked.filter("table >= 0")
     wanted = counted.join(links.select("table", F.col("part").alias("for_part")).distinct(), "table")
-    n_b = aligner_of(*tokenizers).n_b
+    n_b = aligner_of(*tokenizers, False).n_b
     found = links.groupBy("table", "part").cogroup(wanted.groupBy("table", "for_part")).applyInArrow(_looked_up(n_b), "batch long, found binary")
     every = asked.filter("table < 0").select("batch", "found").unionByName(found)
     return every.groupBy("batch").applyInArrow(_finished, RESULT)
