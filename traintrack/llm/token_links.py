@@ -68,7 +68,7 @@ class Aligner(dict):
         if len(self) > KEPT_STRETCHES or len(self.keys) > KEPT_PAIRS:
             self.clear()
 
-    def learn(self, stretches: list[str], with_groups: bool) -> None:
+    def learn(self, stretches: list[str]) -> None:
         """Encodes and aligns new stretches, all at once.
 
         Per stretch that gives the numbers of tokens, groups and links, the groups as
@@ -80,10 +80,7 @@ class Aligner(dict):
         ids_a = [e.ids for e in self.a.encode_batch_fast(stretches, add_special_tokens=False)]
         ids_b = [ids or [self.blank] for ids in self.b.encode([s[1:] for s in stretches], num_threads=1)]
         texts = [s.encode("utf-8", "surrogatepass") for s in stretches]
-        good = np.array([
-            b"".join(map(self.bytes_a.__getitem__, a)) == text == b"".join(map(self.bytes_b.__getitem__, b))
-            for text, a, b in zip(texts, ids_a, ids_b, strict=True)
-        ])
+        good = self._give_back(texts, ids_a, self.bytes_a, self.length_a) & self._give_back(texts, ids_b, self.bytes_b, self.length_b)
         kept = np.flatnonzero(good)
         n_a, n_b = (np.fromiter((len(ids[i]) for i in kept), np.int64, len(kept)) for ids in (ids_a, ids_b))
         flat_a, flat_b = (np.fromiter(chain.from_iterable(ids[i] for i in kept), np.int64, n.sum()) for ids, n in ((ids_a, n_a), (ids_b, n_b)))
@@ -102,11 +99,20 @@ class Aligner(dict):
 
         known = len(self.groups)
         self.update(zip(stretches, range(known, known + len(stretches)), strict=True))
-        self.groups += self._as_text(len(stretches), kept, flat_a, flat_b, group_a, group_b, stretch) if with_groups else [""] * len(stretches)
+        self.groups += self._as_text(len(stretches), kept, flat_a, flat_b, group_a, group_b, stretch)
         self.sizes = np.concatenate([self.sizes, sizes])
         self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(each)])
         self.keys, self.times = np.concatenate([self.keys, keys]), np.concatenate([self.times, times])
 
+    @staticmethod
+    def _give_back(texts: list[bytes], ids: list[list[int]], labels: list[bytes], lengths: np.ndarray) -> np.ndarray:
+        """Which texts are what their tokens' bytes give. Mostly all are, which one comparison tells."""
+        flat = list(chain.from_iterable(ids))
+        if b"".join(map(labels.__getitem__, flat)) == b"".join(texts):
+            ends = np.concatenate([[0], np.cumsum(lengths[flat])])[np.cumsum([len(i) for i in ids])]
+            return ends == np.cumsum([len(t) for t in texts])
+        return np.array([b"".join(map(labels.__getitem__, i)) == t for i, t in zip(ids, texts, strict=True)])
+
     def _pairs(self, a: np.ndarray, b: np.ndarray, in_a: np.ndarray, in_b: np.ndarray, stretch: np.ndarray) -> tuple:
         """Distinct linked pairs of each stretch, their numbers of links, and the stretch, in its order.
 
@@ -145,8 +151,8 @@ class Aligner(dict):
 
 
 @lru_cache(maxsize=1)
-def aligner_of(tokenizer_a: str, tokenizer_b: bytes, with_groups: bool) -> Aligner:
-    """The aligner of two tokenizers, kept from task to task; ``with_groups`` tells if its groups are kept as text."""
+def aligner_of(tokenizer_a: str, tokenizer_b: bytes) -> Aligner:
+    """The aligner of two tokenizers, kept from task to task and from the first pass to the second."""
     return Aligner(tokenizer_a, tokenizer_b)
 
 
@@ -163,7 +169,7 @@ class Batch:
     @classmethod
     def of(cls, aligner: Aligner, texts: list[str | None], with_groups: bool) -> Batch:
         found = [STRETCHES.findall(" " + t) if t else [] for t in texts]
-        aligner.learn([s for s in dict.fromkeys(chain.from_iterable(found)) if s not in aligner], with_groups)
+        aligner.learn([s for s in dict.fromkeys(chain.from_iterable(found)) if s not in aligner])
         row = np.repeat(np.arange(len(texts)), [len(f) for f in found])
         number = np.fromiter(map(aligner.__getitem__, chain.from_iterable(found)), np.int64, len(row))
         lost = np.zeros(len(texts), bool)
@@ -217,7 +223,7 @@ def _pairs_seen(docs: DataFrame, tokenizers: tuple[str, bytes]) -> DataFrame:
     """Per task and table, the distinct linked pairs and in how many of the task's documents each occurs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, seen = aligner_of(*tokenizers, False), []
+        aligner, seen = aligner_of(*tokenizers), []
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 aligner.make_room()
@@ -281,7 +287,7 @@ def _asked(docs: DataFrame, tokenizers: tuple[str, bytes]) -> DataFrame:
     """Documents aligned again: per batch one row with their own figures, and one per table with the pairs to look up there."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, task, number = aligner_of(*tokenizers, True), TaskContext.get().partitionId(), 0
+        aligner, task, number = aligner_of(*tokenizers), TaskContext.get().partitionId(), 0
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 aligner.make_room()
@@ -374,7 +380,7 @@ def link_tokens(docs: DataFrame, tokenizer_a: str, tokenizer_b: bytes) -> DataFr
     asked = stored(_asked(docs, tokenizers), "token_links")
     links = asked.filter("table >= 0")
     wanted = counted.join(links.select("table", F.col("part").alias("for_part")).distinct(), "table")
-    n_b = aligner_of(*tokenizers, False).n_b
+    n_b = aligner_of(*tokenizers).n_b
     found = links.groupBy("table", "part").cogroup(wanted.groupBy("table", "for_part")).applyInArrow(_looked_up(n_b), "batch long, found binary")
     every = asked.filter("table < 0").select("batch", "found").unionByName(found)
     return every.groupBy("batch").applyInArrow(_finished, RESULT)
