@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from traintrack.llm.texts import per_batch, read_documents
 
-LEARNED_DOCUMENTS = 60
-LEARNED_CHARACTERS = 80_000
+LEARNED_DOCUMENTS = 25
 KEPT_WORDS = 400_000
 UNKNOWN = "und"
 WORDS = regex.compile(r"[\p{L}\p{M}]+")
+LETTER = regex.compile(r"\p{L}")
 
 
 class SuffixAutomaton:
@@ -78,17 +78,15 @@ def learning_texts(docs: DataFrame) -> dict[str, str]:
     """Distinct words of a bounded sample of each language's documents, a blank around each.
 
     At most LEARNED_DOCUMENTS documents a language are taken, in the order of a
-    hash, and at most LEARNED_CHARACTERS characters of their distinct words.
+    hash, with all of their words.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "text"), "doc_id")
     labelled = docs.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "lang", "text")
     sample = labelled.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= LEARNED_DOCUMENTS)
     words: dict[str, dict[str, None]] = {}
     for row in sample.orderBy("lang", "n").select("lang", "text").toLocalIterator():
-        known = words.setdefault(row.lang, {})
-        if sum(map(len, known)) < LEARNED_CHARACTERS:
-            known.update(dict.fromkeys(WORDS.findall(row.text.lower())))
-    return {lang: f" {' '.join(known)} "[:LEARNED_CHARACTERS] for lang, known in sorted(words.items())}
+        words.setdefault(row.lang, {}).update(dict.fromkeys(WORDS.findall(row.text.lower())))
+    return {lang: f" {' '.join(known)} " for lang, known in sorted(words.items())}
 
 
 def identify_languages(docs: DataFrame, texts: dict[str, str]) -> DataFrame:
@@ -108,7 +106,7 @@ def identify_languages(docs: DataFrame, texts: dict[str, str]) -> DataFrame:
         bits = [math.log2(len(t)) for t in texts.values()]
 
         def judge(text: str | None) -> tuple[str, float]:
-            found = WORDS.findall(text.lower()) if text and names else []
+            found = WORDS.findall(text.lower()) if text and names and LETTER.search(text) else []
             if not found:
                 return UNKNOWN, 0.0
             total = sum(map(phrases.__getitem__, found))

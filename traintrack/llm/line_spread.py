@@ -14,7 +14,7 @@ SKETCH_BITS = 10
 def _lines(docs: DataFrame) -> DataFrame:
     """(doc_id, site, place, line): hashes of all lines with a word, outer white space left out."""
     lines = docs.select("doc_id", F.col("source").alias("site"), F.posexplode(F.split("text", "\n")).alias("place", "text"))
-    trimmed = F.regexp_replace("text", r"^\s+|\s+$", "")
+    trimmed = F.btrim("text", F.lit(" \t\n\x0b\f\r"))
     return lines.filter(F.col("text").rlike(r"\S")).select("doc_id", "site", "place", F.xxhash64(trimmed).alias("line"))
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from string import ascii_lowercase
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,12 +19,29 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 # Weak alone: a long run of key characters of mixed kinds, and the address of a service.
 KEY = re.compile(r"[A-Za-z0-9+/]{32,}")
-ENDPOINT = re.compile(r"[a-z][a-z0-9+.-]*://[^\s\"'<>]+")
+ADDRESS = re.compile(r"[^\s\"'<>]+")
+SCHEME_SIGNS = "0123456789+.-"
 KINDS = ["assign", "access", "hex", "key", "endpoint"]
 LEAST_VALUE = 6
 SCOPE = 400
 
 
+def endpoints(text: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of addresses: a scheme of lower-case letters and a few signs, ``://`` and what follows.
+
+    Looking back from each ``://`` takes time in proportion to the text, however long its words are.
+    """
+    last, at = 0, text.find("://")
+    while at >= 0:
+        before = text[last:at]
+        scheme = before[len(before.rstrip(ascii_lowercase + SCHEME_SIGNS)) :].lstrip(SCHEME_SIGNS)
+        rest = ADDRESS.match(text, last := at + 3)
+        if scheme and rest:
+            last = rest.end()
+            yield at - len(scheme), last
+        at = text.find("://", last)
+
+
 def scan_text(text: str | None) -> list[tuple[int, int, int]]:
     """(start, kind, end) of every strong span, and of weak ones if an access identifier is there at all."""
     if not text:
@@ -36,7 +55,7 @@ def scan_text(text: str | None) -> list[tuple[int, int, int]]:
             mixed = re.search("[a-z]", m[0]) and re.search("[A-Z]", m[0]) and re.search("[0-9]", m[0])
             if mixed and not ACCESS.search(m[0]):
                 found.append((m.start(), 3, m.end()))
-        found += [(m.start(), 4, m.end()) for m in ENDPOINT.finditer(text)]
+        found += [(start, 4, end) for start, end in endpoints(text)]
     return sorted(found)
 
 
