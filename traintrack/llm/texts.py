@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +57,18 @@ def per_batch(
     return rows.mapInArrow(run, schema)
 
 
+@contextmanager
+def without_collector() -> Iterator[None]:
+    """Pauses Python's search for reference cycles, which goes through all kept words over and over; for work that makes none."""
+    was_on = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if was_on:
+            gc.enable()
+
+
 def words(text: str | None) -> list[bytes]:
     """The words of a text: runs of anything but ASCII white space, with A-Z in lower case."""
     return text.encode().lower().split() if text else []

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from traintrack.llm.byte_pairs import arc_labels, read_tokenizer
 from traintrack.llm.perfect_hash import PerfectHash
-from traintrack.llm.texts import STRETCHES, read_documents, stored, tokenizer_path
+from traintrack.llm.texts import STRETCHES, read_documents, stored, tokenizer_path, without_collector
 
 TOKENIZER_A, TOKENIZER_B = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # Pairs of tokens are kept in so many tables, by the first token; no table can hold more pairs than the vocabularies allow.
@@ -167,6 +167,7 @@ class Batch:
     times: np.ndarray
 
     @classmethod
+    @without_collector()
     def of(cls, aligner: Aligner, texts: list[str | None], with_groups: bool) -> Batch:
         found = [STRETCHES.findall(" " + t) if t else [] for t in texts]
         aligner.learn([s for s in dict.fromkeys(chain.from_iterable(found)) if s not in aligner])
