@@ -166,6 +166,24 @@ def test_mix_takes_rows_with_null_and_repeated_ids_one_by_one(spark):
     assert sum(r.source == "b" for r in mixed) == 67
 
 
+def test_longer_documents_are_drawn_as_often_as_their_odds_say(spark):
+    # Source a has a fifth of all words and b the rest, so b gives two thirds of all words.
+    rnd = random.Random(8)
+    a = [(i, "w " * rnd.choice([20, 23, 80, 320]), "a") for i in range(2000)]
+    b = [(5000 + i, "w " * rnd.choice([20, 23, 80, 320]), "b") for i in range(8000)]
+    rows = mixing.mix_sources(spark.createDataFrame(a + b, "doc_id long, text string, source string")).collect()
+    drawn, hoped, sizes = Counter(), Counter(), Counter()
+    for r in rows:
+        if r.doc_id >= 5000:
+            assert r.copies in (0, 1) and 0 < r.chance <= 1
+            drawn[r.size] += r.copies
+            hoped[r.size] += r.chance
+            sizes[r.size] += 1
+    assert all(abs(drawn[s] - hoped[s]) < 0.05 * sizes[s] for s in sizes)
+    assert drawn[20] / sizes[20] < 0.6 * drawn[80] / sizes[80] < drawn[320] / sizes[320]
+    assert sum(r.chance * r.size for r in rows if r.doc_id >= 5000) == pytest.approx(next(r.target for r in rows if r.doc_id >= 5000))
+
+
 def test_secrets_link_only_parts_in_scope(spark, docs, empty):
     # Made-up credentials.
     access, key = "AKIA" + "A1B2C3D4E5F6G7H8", "aB3" * 14

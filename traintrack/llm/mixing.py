@@ -9,7 +9,9 @@ from traintrack.llm.texts import SPACES, read_documents, stored
 
 MOST_COPIES = 3
 WEIGHTS = (1, 2, 3)
-CLASSES_PER_DOUBLING = 8
+CLASSES_PER_DOUBLING = 4
+# A document four times as long is twice as likely to get one more copy: long texts are scarce.
+LENGTH_POWER = 0.5
 SLOTS = 256
 
 
@@ -49,41 +51,60 @@ def source_targets(sizes: DataFrame) -> DataFrame:
 
 
 def _sample_sizes(rows: DataFrame) -> DataFrame:
-    """(source_no, size_class, draws): how many documents of each size class get one more copy.
-
-    From the largest class to the smallest, each takes the number that brings the
-    words taken so far nearest to their share, so a class makes up for the
-    rounding of those before it. A source has at most a few hundred classes.
+    """(source_no, size_class, level, draws): the odds and the number of documents that get one more copy.
+
+    A document's chance is ``level`` times its weight, 1 at most. Where the longest
+    documents would exceed 1 their classes are taken whole and the level rises for
+    the others, so that the expected words equal the source's share; a class taken
+    whole has no level. From the largest class to the smallest, each then draws the
+    number that brings the words taken so far nearest to what is expected, so a
+    class makes up for the rounding of those before it. A source has at most a
+    hundred or so classes.
     """
     classes = rows.groupBy("source_no", "size_class").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("size").cast("double").alias("words"), F.first("part").alias("part")
+        F.count(F.lit(1)).alias("n"),
+        F.sum("size").cast("double").alias("words"),
+        F.sum(F.col("size") * F.col("weight")).alias("weighed"),
+        F.max("weight").alias("most"),
+        F.first("part").alias("part"),
     )
-    ordered = classes.groupBy("source_no").agg(
-        F.sort_array(F.collect_list(F.struct("size_class", "n", "words", "part")), asc=False).alias("classes")
+    source = Window.partitionBy("source_no")
+    longest_first = source.orderBy(F.desc("size_class"))
+    so_far = longest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    wanted = F.col("part") * F.sum("words").over(source)
+    longer = F.sum("words").over(so_far) - F.col("words")
+    rest = F.sum("weighed").over(longest_first.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    last = F.lead("size_class").over(longest_first).isNull()
+    classes = classes.withColumn("level", F.greatest(wanted - longer, F.lit(0.0)) / rest).withColumn("last", last)
+    fits = F.when((F.col("level") * F.col("most") <= 1) | F.col("last"), F.col("level"))
+    classes = classes.withColumn("level", F.first(fits, ignorenulls=True).over(so_far))
+    expected = F.coalesce(F.col("level") * F.col("weighed"), F.col("words"))
+    ordered = classes.withColumn("expected", expected).groupBy("source_no").agg(
+        F.sort_array(F.collect_list(F.struct("size_class", "n", "words", "expected", "level")), asc=False).alias("classes")
     )
     drawn = F.expr(
         """aggregate(classes,
-             named_struct('owed', 0D, 'out', cast(array() as array<struct<size_class: int, draws: bigint>>)),
+             named_struct('owed', 0D, 'out', cast(array() as array<struct<size_class: int, level: double, draws: bigint>>)),
              (state, c) -> named_struct(
-               'owed', state.owed + c.part * c.words
-                 - least(c.n, greatest(0, round((state.owed + c.part * c.words) * c.n / c.words))) * c.words / c.n,
-               'out', concat(state.out, array(named_struct('size_class', c.size_class, 'draws',
-                 cast(least(c.n, greatest(0, round((state.owed + c.part * c.words) * c.n / c.words))) as bigint))))),
+               'owed', state.owed + c.expected
+                 - least(c.n, greatest(0, round((state.owed + c.expected) * c.n / c.words))) * c.words / c.n,
+               'out', concat(state.out, array(named_struct('size_class', c.size_class, 'level', c.level, 'draws',
+                 cast(least(c.n, greatest(0, round((state.owed + c.expected) * c.n / c.words))) as bigint))))),
              state -> state.out)"""
     )
-    return ordered.select("source_no", F.explode(drawn).alias("c")).select("source_no", "c.size_class", "c.draws")
+    return ordered.select("source_no", F.explode(drawn).alias("c")).select("source_no", "c.size_class", "c.level", "c.draws")
 
 
 def _ranked(rows: DataFrame) -> DataFrame:
     """Adds ``place``: the rank of each row in its source and size class by Pareto order.
 
-    The order is that of random odds divided by inclusion odds. Ranks are counted
-    within slots of that order and added up over the slots, so that a class with
-    very many documents is spread over many tasks.
+    The order is that of random odds divided by the odds of ``chance``. Ranks are
+    counted within slots of that order and added up over the slots, so that a class
+    with very many documents is spread over many tasks.
     """
-    chance = (F.shiftrightunsigned(F.xxhash64("doc_id", "size"), 11) + 0.5) / float(2**53)
-    odds = F.col("part") / (1 - F.col("part"))
-    rows = rows.withColumn("order", (chance / (1 - chance)) / F.when(odds > 0, odds).otherwise(1.0))
+    drawn = (F.shiftrightunsigned(F.xxhash64("doc_id", "size"), 11) + 0.5) / float(2**53)
+    # Certain documents come first, impossible ones last.
+    rows = rows.withColumn("order", drawn / (1 - drawn) * (1 - F.col("chance")) / F.greatest("chance", F.lit(1e-12)))
     rows = rows.withColumn("slot", F.floor(SLOTS * F.col("order") / (1 + F.col("order"))))
     keys = ["source_no", "size_class"]
     counts = rows.groupBy(*keys, "slot").agg(F.count(F.lit(1)).alias("n"))
@@ -94,12 +115,13 @@ def _ranked(rows: DataFrame) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame) -> DataFrame:
-    """How often each document enters the mix: doc_id, size, source_size, target, copies, taken.
+    """How often each document enters the mix: doc_id, size, source_size, target, chance, copies, taken.
 
     Every document of a source gets the whole part of target / source size as
-    certain copies; the rest is a Pareto order sample of fixed size in each class
-    of nearly equal document sizes, so a source's words come out near its target
-    whatever its longest documents are. ``taken`` is copies times size. The sample
+    certain copies; the rest is a Pareto order sample in which longer documents
+    have better odds. Its size is fixed in each class of similar document sizes, so
+    a source's words come out near its target whatever its longest documents are.
+    ``taken`` is copies times size, ``chance`` the odds of one more copy. The sample
     depends on ids and sizes alone, so reruns agree. Null and empty texts have size
     0 and take nothing; a null source is a source of its own; repeated rows are
     sampled one by one; other columns are ignored.
@@ -120,11 +142,13 @@ def _mixed_rows(docs: DataFrame) -> DataFrame:
         (F.col("share") - F.floor("share")).alias("part"),
         F.floor(CLASSES_PER_DOUBLING * F.log2(F.greatest("size", F.lit(1)))).cast("int").alias("size_class"),
     )
-    some = placed.filter("size > 0")
-    drawn = _ranked(some).join(_sample_sizes(some), ["source_no", "size_class"])
+    some = placed.filter("size > 0").withColumn("weight", F.pow("size", F.lit(LENGTH_POWER)))
+    chance = F.coalesce(F.least(F.col("level") * F.col("weight"), F.lit(1.0)), F.lit(1.0))
+    drawn = _ranked(some.join(_sample_sizes(some), ["source_no", "size_class"]).withColumn("chance", chance))
     copies = F.col("certain") + (F.col("place") <= F.col("draws")).cast("long")
-    result = drawn.select("mix_row", "doc_id", "size", "source_size", "target", copies.alias("copies"))
-    none = placed.filter("size = 0").select("mix_row", "doc_id", "size", "source_size", "target", F.lit(0).cast("long").alias("copies"))
+    columns = ["mix_row", "doc_id", "size", "source_size", "target"]
+    result = drawn.select(*columns, "chance", copies.alias("copies"))
+    none = placed.filter("size = 0").select(*columns, F.lit(0.0).alias("chance"), F.lit(0).cast("long").alias("copies"))
     return result.unionByName(none).withColumn("taken", F.col("copies") * F.col("size"))
 
 
@@ -142,5 +166,5 @@ def mix_documents(docs: DataFrame) -> DataFrame:
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """How the ``documents`` table is mixed."""
     return mix_sources(read_documents(spark, source_dir)).select(
-        "doc_id", "size", "source_size", "target", "taken", "copies"
+        "doc_id", "size", "source_size", "target", "taken", "copies", "chance"
     )
