@@ -85,13 +85,40 @@ def test_quality_measures_match_plain_counts(docs, empty):
         runs = Counter(tuple(w[k : k + 8]) for k in range(len(w) - 7))
         again = {k + j for k in range(len(w) - 7) if runs[tuple(w[k : k + 8])] > 1 for j in range(8)}
         lines = [x for x in (t or "").split("\n") if x.encode().split()]
-        want[i, len(w), sum(len(x.decode()) for x in w), len(lines) - len(set(lines)), len(again)] += 1
+        symbols = sum((t or "").count(x) for x in "#*$%&|<>")
+        want[i, len(w), sum(len(x.decode()) for x in w), symbols, len(lines) - len(set(lines)), len(again)] += 1
     got = quality_rules.judge_quality(docs).collect()
-    assert Counter((r.doc_id, r.n_words, r.word_chars, r.n_dup_lines, r.n_repeat_words) for r in got) == want
+    assert Counter((r.doc_id, r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in got) == want
     assert all(not r.kept for r in got if r.base_failed)
     assert quality_rules.judge_quality(empty).count() == 0
 
 
+def test_quality_limits_follow_language_and_source(spark):
+    rnd = random.Random(2)
+
+    def text(letters, again):
+        words = ["".join(rnd.choice("abcdefghij") for _ in range(letters + rnd.randint(-1, 1))) for _ in range(200)]
+        return " ".join(words + words[:again])
+
+    # Words are long in x and short in y; in source r up to a fifth of a text comes twice, elsewhere nothing does.
+    groups = [("x", "r", 9, 25), ("x", "s", 9, 0), ("y", "r", 4, 25), ("y", "s", 4, 0)]
+    rows = [(lang, source, text(n, rnd.randint(0, again))) for lang, source, n, again in groups for _ in range(150)]
+    strays = [("x", "s", text(4, 0)), ("y", "s", text(9, 0)), ("x", "s", text(9, 30)), ("y", "s", text(4, 0) + " #" * 60)]
+    table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows + strays)], "doc_id long, lang string, source string, text string")
+    judged = {r.doc_id: r for r in quality_rules.judge_quality(table).collect()}
+    assert all(judged[i].kept for i in range(len(rows)))
+    assert not any(judged[len(rows) + k].kept or judged[len(rows) + k].base_failed for k in range(len(strays)))
+    assert judged[0].most_repeats > judged[150].most_repeats and judged[0].most_word_length > judged[300].most_word_length
+
+
+def test_quality_rules_keep_good_documents_and_drop_poor_ones(spark):
+    source = data_dir("sf0.01")
+    judged = quality_rules.document_quality(spark, source).filter("not base_failed")
+    labelled = judged.join(spark.read.parquet(f"{source}/labels.parquet"), "doc_id").filter("toxic = 0")
+    kept = {r.quality: r.kept for r in labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert kept[1] > 0.97 and kept[0] < 0.1
+
+
 def test_encoding_equals_the_library(docs, empty):
     library = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
     want = {i: library.encode(t or "", add_special_tokens=False).ids for i, t in texts()}

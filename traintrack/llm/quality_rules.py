@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,13 @@ from traintrack.llm.texts import SPACES, read_documents, stored
 WINDOW_WORDS = 8
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
-# Shares that the rules look at, with the least spread between quartiles that a group is credited with.
-SHARES = {"symbols": 0.05, "marks": 0.25, "dup_lines": 0.15, "repeats": 0.1}
+# Measures that every text has, with the least spread between quartiles that a group is credited with.
+TYPICAL = {"word_length": 0.25, "marks": 0.05}
 SPREADS_ALLOWED = 3
+# Measures that are 0 in most texts, with what is always allowed on top of a group's high quantile.
+RARE = {"symbols": 0.15, "dup_lines": 0.1, "repeats": 0.1}
+HIGH_QUANTILE = 0.99
+TIMES_ALLOWED = 1.5
 PRIOR_DOCUMENTS = 50
 
 
@@ -74,44 +80,54 @@ def text_measures(docs: DataFrame) -> DataFrame:
     )
 
 
-def _limits(measured: DataFrame) -> DataFrame:
-    """One row per language and source: the highest share allowed of each kind.
+def _typical_limits(sketch: str, least_spread: float) -> dict[str, Column]:
+    """Lowest and highest value allowed: the quartiles, each moved outwards by three times their distance."""
+    low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+    room = SPREADS_ALLOWED * F.greatest(high - low, F.lit(least_spread))
+    return {f"least_{sketch}": low - room, f"most_{sketch}": high + room}
+
+
+def _rare_limits(sketch: str, always: float) -> dict[str, Column]:
+    """Highest value allowed: half as much again as the 99 % quantile, and a little more."""
+    return {f"most_{sketch}": TIMES_ALLOWED * F.kll_sketch_get_quantile_double(sketch, F.lit(HIGH_QUANTILE)) + always}
+
+
+def _with_limits(rows: DataFrame, learned: DataFrame, measures: dict[str, float], limits: Callable) -> DataFrame:
+    """Adds to ``rows`` the limits of their language and source, learned from ``learned``.
 
-    The limit is the upper quartile plus three times the spread of the quartiles.
     Each source is sketched once; the sketches of a language's sources merge into
-    the language's own. A source's limit leans on its language's by as much as
+    the language's own. A source's limits lean on its language's by as much as
     PRIOR_DOCUMENTS more documents would.
     """
-    shares = list(SHARES)
-    per_source = measured.groupBy("lang", "source").agg(
-        F.count(F.lit(1)).alias("n"), *(F.kll_sketch_agg_double(s).alias(s) for s in shares)
+    per_source = learned.groupBy("lang", "source").agg(
+        F.count(F.lit(1)).alias("n"), *(F.kll_sketch_agg_double(m).alias(m) for m in measures)
     )
-
-    def limit(sketch: str) -> Column:
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return high + SPREADS_ALLOWED * F.greatest(high - low, F.lit(SHARES[sketch]))
-
-    per_lang = per_source.groupBy("lang").agg(*(F.kll_merge_agg_double(s).alias(s) for s in shares))
-    per_lang = per_lang.select(F.col("lang").alias("of_lang"), *(limit(s).alias(f"lang_{s}") for s in shares))
-    both = per_source.select("lang", "source", "n", *(limit(s).alias(s) for s in shares)).join(
-        per_lang, F.col("lang").eqNullSafe(F.col("of_lang"))
+    per_lang = per_source.groupBy("lang").agg(*(F.kll_merge_agg_double(m).alias(m) for m in measures))
+    found = {name: limit for m, least in measures.items() for name, limit in limits(m, least).items()}
+    per_lang = per_lang.select(F.col("lang").alias("in_lang"), *(limit.alias(f"lang_{name}") for name, limit in found.items()))
+    both = per_source.select("lang", "source", "n", *(limit.alias(name) for name, limit in found.items())).join(
+        per_lang, F.col("lang").eqNullSafe(F.col("in_lang"))
     )
     weight = F.col("n") / (F.col("n") + PRIOR_DOCUMENTS)
-    return both.select(
+    table = both.select(
         F.col("lang").alias("of_lang"), F.col("source").alias("of_source"),
-        *((weight * F.col(s) + (1 - weight) * F.col(f"lang_{s}")).alias(f"most_{s}") for s in shares),
+        *((weight * F.col(name) + (1 - weight) * F.col(f"lang_{name}")).alias(name) for name in found),
     )
+    same = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
+    return rows.join(table, same, "left").drop("of_lang", "of_source")
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
     """Counts, base_failed and kept per document.
 
     A document fails the base rules with fewer than 20 words or with over 30 % of
-    its words in repeated eight-word windows. Of the others, those are kept whose
-    shares of symbols, punctuation marks, repeated lines and repeated words stay
-    within the limits of their language and source. Null texts have no words and
-    fail; null languages and sources form groups of their own; repeated rows count
-    as often as they occur; other columns are ignored.
+    its words in repeated eight-word windows. The others are held against limits
+    that their language and source set: first their mean word length and their
+    punctuation marks a word, which every text has; then, learned only from
+    documents within those limits so that junk doesn't raise them, their shares of
+    symbols, repeated lines and repeated words. Null texts have no words and fail;
+    null languages and sources form groups of their own; repeated rows count as
+    often as they occur; other columns are ignored.
     """
     measured = stored(text_measures(docs), "quality_rules")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
@@ -119,20 +135,25 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     shared = measured.withColumns(
         {
             "base_failed": failed,
-            "symbols": F.col("n_symbols") / words,
+            "word_length": F.col("word_chars") / words,
             "marks": F.col("n_marks") / words,
+            "symbols": F.col("n_symbols") / words,
             "dup_lines": F.col("n_dup_lines") / lines,
             "repeats": F.col("n_repeat_words") / words,
         }
     )
-    limits = _limits(shared.filter(~F.col("base_failed")))
-    same = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
-    within = ~F.col("base_failed")
-    for s in SHARES:
-        within = within & (F.col(s) <= F.col(f"most_{s}"))
-    return shared.join(limits, same, "left").select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        F.coalesce(within, F.lit(False)).alias("kept"), *SHARES, *(f"most_{s}" for s in SHARES),
+    typical = ~F.col("base_failed")
+    for m in TYPICAL:
+        typical = typical & F.col(m).between(F.col(f"least_{m}"), F.col(f"most_{m}"))
+    shared = _with_limits(shared, shared.filter(~F.col("base_failed")), TYPICAL, _typical_limits)
+    shared = shared.withColumn("typical", F.coalesce(typical, F.lit(False)))
+    kept = F.col("typical")
+    for m in RARE:
+        kept = kept & (F.col(m) <= F.col(f"most_{m}"))
+    shared = _with_limits(shared, shared.filter("typical"), RARE, _rare_limits)
+    return shared.withColumn("kept", F.coalesce(kept, F.lit(False))).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        *TYPICAL, *RARE, *(f"least_{m}" for m in TYPICAL), *(f"most_{m}" for m in [*TYPICAL, *RARE]),
     )
 
 
