@@ -9,6 +9,7 @@ from traintrack.operators import approx as A
 from traintrack.operators import extract as X
 from traintrack.operators import identity as I
 from traintrack.operators import models as M
+from traintrack.operators import people as P
 from traintrack.operators import reports as R
 from traintrack.plans.common import written
 from traintrack.session import run_dir
@@ -148,6 +149,12 @@ def staff_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     return I.identity_clusters(_s(spark, source_dir).registration)
 
 
+def person_register(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One current record per trained person, from all their registrations."""
+    s = _s(spark, source_dir)
+    return P.person_register(s.registration, I.identity_clusters(s.registration), s.post_test)
+
+
 def near_duplicate_names(spark: SparkSession, source_dir: str) -> DataFrame:
     return I.near_duplicate_names(_s(spark, source_dir).registration)
 

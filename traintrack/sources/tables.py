@@ -85,6 +85,13 @@ class Sources:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.source_dir, name)
 
+    def stream(self, name: str) -> DataFrame:
+        """A source table as a stream of its files, from the first one.
+
+        Streams take a single file only by a pattern, so the name is given as one.
+        """
+        return self.spark.readStream.schema(S.source_schema(name)).parquet(self.path(f"{{{name}}}"))
+
     def path(self, name: str) -> str:
         return table_path(self.source_dir, name)
 

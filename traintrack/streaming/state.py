@@ -1,4 +1,5 @@
-"""Running state over a log stream: latest valid records, hourly counts, rejects, first payloads, period counts.
+"""Running state over a log stream: latest valid records, hourly counts, rejects, first payloads, period counts,
+overdue post-tests.
 
 Aggregating queries run in update mode; each micro-batch's changed rows are
 appended, tagged with the batch id, to an update folder. The current state is
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from traintrack import schemas as S
+from traintrack.functions import derive as D
 from traintrack.functions import messages as M
 from traintrack.operators import decode as C
 
@@ -123,3 +125,38 @@ def period_counts(versions: DataFrame) -> DataFrame:
     return versions.groupBy("financialyear", "quarters").agg(
         F.sum("versions").alias("messages"), F.count(F.lit(1)).alias("staff")
     )
+
+
+def unanswered_pretests(pre_test: DataFrame, post_test: DataFrame, days: int) -> DataFrame:
+    """Pre-tests without a post-test in the ``days`` after them, per staffid and block of that many days.
+
+    A post-test counts in the block of its date and in the one before, the only two
+    with pre-tests that it can answer. So the state of a person with very many
+    sittings is spread over blocks, and sittings may come in any order or repeatedly.
+    ``last_post`` is the latest post-test of a group.
+    """
+    day = F.datediff("test_date", F.lit("1970-01-01").cast("date"))
+    block = day - F.pmod(day, F.lit(days))
+    never = F.lit(None).cast("timestamp_ntz")
+    pre = pre_test.select(F.col("id").alias(S.KEY), F.col("test_date").alias("pre"), never.alias("post"), block.alias("block"))
+    post = post_test.select(F.col("id").alias(S.KEY), never.alias("pre"), F.col("test_date").alias("post"), F.explode(F.array(block, block - days)).alias("block"))
+    groups = pre.unionByName(post).filter("pre is not null or post is not null").groupBy(S.KEY, "block").agg(
+        F.collect_set("pre").alias("pres"), F.collect_set("post").alias("posts"), F.max("post").alias("last_post")
+    )
+    in_time = lambda p: F.exists("posts", lambda q: q.between(p, F.timestamp_add("HOUR", F.lit(24 * days), p)))
+    return groups.select(S.KEY, "block", "last_post", F.filter("pres", lambda p: ~in_time(p)).alias("unanswered"))
+
+
+def overdue_posttests(state: DataFrame, registration: DataFrame, facility: DataFrame, days: int) -> DataFrame:
+    """Registered trainees whose post-test was due before the latest post-test of all.
+
+    ``state`` has the current rows of :func:`unanswered_pretests`.
+    """
+    latest = state.agg(F.max("last_post")).first()[0]
+    due = F.timestamp_add("HOUR", F.lit(24 * days), F.col("pretestdate"))
+    listed = state.select(S.KEY, F.explode("unanswered").alias("pretestdate")).withColumn("due", due)
+    late = listed.filter(F.col("due") < F.lit(latest).cast("timestamp_ntz"))
+    places = facility.select(F.col("id").alias("facility_id"), "facility_name")
+    people = registration.select(F.col("id").alias(S.KEY), D.full_name().alias("fullname"), "facility_id")
+    named = late.join(people, S.KEY).join(places, "facility_id", "left")
+    return named.select(S.KEY, "pretestdate", "due", "fullname", "facility_name")
