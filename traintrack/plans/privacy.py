@@ -18,7 +18,7 @@ from traintrack.sources.tables import Sources
 def purge(registration: DataFrame, target: DataFrame, messages: DataFrame, out_dir: str) -> DataFrame:
     """Writes the target and the raw log anew without staff that is no longer registered; returns who that was.
 
-    Both lie under ``out_dir`` and become current together, with the record written
+    Both lie under ``out_dir``, a new folder for every run, and become current together, with the record written
     after them. The log is decoded once, to find the messages that have to go; all
     others are copied as they are.
     """
