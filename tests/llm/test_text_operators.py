@@ -237,6 +237,15 @@ def test_secrets_link_long_spans_to_what_follows_them(spark):
     assert kinds == {1: ["key", "access"], 2: ["key", "access"], 3: ["access"], 4: ["key", "access"], 5: ["endpoint", "access", "key"]}
 
 
+def test_secrets_are_counted_by_kind_in_any_order(spark, tmp_path):
+    # Made-up credentials.
+    access, number, assigned = "AKIA" + "A1B2C3D4E5F6G7H8", "0a1b" * 7, "token=abcdef"
+    rows = [(1, f"{access} {number} {number} {assigned}"), (2, f"{assigned} {assigned} {assigned}"), (3, number), (4, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = secret_scan.document_secrets(spark, str(tmp_path)).collect()
+    assert {r.doc_id: (r.n_assign, r.n_access, r.n_hex) for r in found} == {1: (1, 1, 2), 2: (3, 0, 0), 3: (0, 0, 1), 4: (0, 0, 0)}
+
+
 def test_lines_on_many_sites_stay_once(spark, docs, empty):
     rows = [(i, f"own text {i}\nall rights reserved", f"site{i % 12}") for i in range(40)]
     rows += [(100 + i, f"other text {i}\nseen on few sites", f"site{i % 9}") for i in range(40)] + [(200, None, None)]

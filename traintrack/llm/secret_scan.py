@@ -131,8 +131,12 @@ def _joined(spans: str) -> Column:
     return F.array_join(text, ",")
 
 
+def _count(kind: int) -> Column:
+    """How many strong spans are of the kind with this number."""
+    return F.size(F.filter("strong", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind]}")
+
+
 def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Secrets in the ``documents`` table: counts of each strong kind, their digest, and all spans."""
     found = find_secrets(read_documents(spark, source_dir))
-    counts = [F.size(F.filter("strong", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)]
-    return found.select("doc_id", *counts, F.sha2(_joined("strong"), 256).alias("base_sha256"), _joined("spans").alias("spans"))
+    return found.select("doc_id", *map(_count, range(3)), F.sha2(_joined("strong"), 256).alias("base_sha256"), _joined("spans").alias("spans"))
