@@ -4,11 +4,13 @@ import collections
 import datetime as dt
 import math
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from traintrack.functions import derive as D
 from traintrack.operators import extract as X
+from traintrack.operators import models as M
 from traintrack.operators.models import answer_pattern_anomalies
 from traintrack.plans import reports
 from traintrack.sources.tables import Sources
@@ -115,3 +117,13 @@ def test_copied_sheets_need_two_trainees_and_a_mistake(spark):
     found = answer_pattern_anomalies(registration, {"manager_test": spark.createDataFrame(rows, ", ".join(columns))})
     got = sorted((r.staffid, r.same_sheet, r.reason) for r in found.collect())
     assert got == [(1, 2, "identical_sheet"), (2, 2, "identical_sheet"), (6, 1, "single_option")]
+
+
+def test_classifier_predicts_in_a_session_that_cannot_be_sent_to_workers(spark):
+    # A session with an observation can't be serialized.
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+    rows = spark.createDataFrame([("ab"[i % 2], float(i % 3), float(i % 2)) for i in range(40)], "kind string, size double, label double")
+    predicted = M.fitted(M._classifier(["kind"], ["size"]), rows).transform(rows)
+    assert all(r.prediction == r.label for r in predicted.collect())
