@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from traintrack import schemas as S
 from traintrack.functions import derive as D
 from traintrack.operators import extract as X
+from traintrack.operators.joins import growing
 
 # Personal attributes of a release, in the order in which they are kept: the last ones are hidden first.
 ATTRIBUTES = ["financialyear", "isocode", "sex", "age_band", "job_role", "education"]
@@ -29,7 +30,7 @@ def person_register(registration: DataFrame, clusters: DataFrame, post_test: Dat
     """
     best = X.score_sittings(post_test, "post_test").groupBy(S.KEY).agg(F.max("posttestscore").alias("score"))
     who = clusters.select(S.KEY, F.col("cluster_id").alias("person_id"))
-    known = registration.withColumnRenamed("id", S.KEY).join(who, S.KEY).join(best, S.KEY, "left")
+    known = registration.withColumnRenamed("id", S.KEY).join(growing(who), S.KEY).join(growing(best), S.KEY, "left")
     place = F.struct("reg_date", S.KEY)
 
     def latest(value: Column, name: str) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from traintrack import schemas as S
 from traintrack.operators import decode as C
+from traintrack.operators.joins import growing
 
 POSITION = ["msg_partition", "msg_offset"]
 
@@ -14,7 +15,7 @@ POSITION = ["msg_partition", "msg_offset"]
 def unregistered(rows: DataFrame, registration: DataFrame) -> DataFrame:
     """The rows with a staffid that is no registration's id."""
     ids = registration.select(F.col("id").alias(S.KEY))
-    return rows.filter(F.col(S.KEY).isNotNull()).join(ids, S.KEY, "left_anti")
+    return rows.filter(F.col(S.KEY).isNotNull()).join(growing(ids), S.KEY, "left_anti")
 
 
 def messages_of_deleted(log: DataFrame, registration: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from traintrack import schemas as S
 from traintrack.operators import people as P
 from traintrack.operators import purge as G
+from traintrack.operators.joins import growing
 from traintrack.plans.common import log, written
 from traintrack.session import run_dir
 from traintrack.sources.message_log import append_log, read_log
@@ -26,8 +27,8 @@ def purge(registration: DataFrame, target: DataFrame, messages: DataFrame, out_d
     gone = written(G.messages_of_deleted(messages, registration), f"{out_dir}/gone_messages")
     stored = written(G.unregistered(target.select(S.KEY), registration), f"{out_dir}/gone_rows")
     report = written(G.deleted_staff(stored, gone), f"{out_dir}/deleted_staff")
-    target.join(stored, S.KEY, "left_anti").select(*target.columns).write.parquet(f"{out_dir}/target")
-    append_log(messages.join(gone.select(*G.POSITION), G.POSITION, "left_anti"), f"{out_dir}/raw_log")
+    target.join(growing(stored), S.KEY, "left_anti").select(*target.columns).write.parquet(f"{out_dir}/target")
+    append_log(messages.join(growing(gone.select(*G.POSITION)), G.POSITION, "left_anti"), f"{out_dir}/raw_log")
     paths = spark.range(1).select(F.lit(f"{out_dir}/target").alias("target"), F.lit(f"{out_dir}/raw_log").alias("raw_log"))
     paths.write.json(f"{out_dir}/complete")
     return report

@@ -15,6 +15,7 @@ from traintrack import schemas as S
 from traintrack.functions import derive as D
 from traintrack.functions import messages as M
 from traintrack.operators import decode as C
+from traintrack.operators.joins import growing
 
 
 def append_updates(path: str):
@@ -158,5 +159,5 @@ def overdue_posttests(state: DataFrame, registration: DataFrame, facility: DataF
     late = listed.filter(F.col("due") < F.lit(latest).cast("timestamp_ntz"))
     places = facility.select(F.col("id").alias("facility_id"), "facility_name")
     people = registration.select(F.col("id").alias(S.KEY), D.full_name().alias("fullname"), "facility_id")
-    named = late.join(people, S.KEY).join(places, "facility_id", "left")
+    named = late.join(growing(people), S.KEY).join(places, "facility_id", "left")
     return named.select(S.KEY, "pretestdate", "due", "fullname", "facility_name")
