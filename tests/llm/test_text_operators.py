@@ -139,6 +139,14 @@ def test_token_counts_equal_the_library(docs, empty):
     assert token_counts.count_tokens(empty, tokenizer).count() == 0
 
 
+def test_token_counts_hold_the_words_of_few_documents_at_once(spark):
+    tokenizer = byte_pairs.read_tokenizer(token_counts.TOKENIZER)
+    docs = spark.range(2 * token_counts.DOCUMENTS_AT_ONCE + 1).selectExpr("id AS doc_id", "'qzx' || id AS text").coalesce(1)
+    listed = token_counts._piece_frequencies(docs, tokenizer, 3).filter("listed is not null").collect()
+    sizes = [len(r.listed[0]) // 8 for r in listed]
+    assert sum(sizes) == docs.count() and max(sizes) <= token_counts.DOCUMENTS_AT_ONCE
+
+
 def test_held_out_accuracy_of_language_and_quality(spark, empty):
     source = data_dir("sf0.01")
     known = {r.doc_id: r.lang for r in read_documents(spark, source).collect()}

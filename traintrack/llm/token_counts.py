@@ -22,6 +22,9 @@ from traintrack.llm.texts import per_batch, read_documents
 TOKENIZER = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
 KEPT_WORDS = 500_000
+# Documents whose words, and batches whose frequencies, are held at once; both take several times the room of the texts.
+DOCUMENTS_AT_ONCE = 2000
+FREQUENCIES_AT_ONCE = 100
 # The split pattern of the tokenizer: contractions, runs of letters, single digits, runs of other signs.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
@@ -143,7 +146,7 @@ def _piece_frequencies(docs: DataFrame, tokenizer: str, parts: int) -> DataFrame
         return step
 
     schema = "batch long, part long, pieces string, rows_each binary, rows binary, times binary, listed array<binary>"
-    return per_batch(docs.select(F.col("doc_id").cast("long"), "text"), prepare, schema)
+    return per_batch(docs.select(F.col("doc_id").cast("long"), "text"), prepare, schema, DOCUMENTS_AT_ONCE)
 
 
 def _partial_sums(frequencies: DataFrame, tokenizer: str) -> DataFrame:
@@ -166,7 +169,7 @@ def _partial_sums(frequencies: DataFrame, tokenizer: str) -> DataFrame:
 
         return step
 
-    return per_batch(frequencies, prepare, "batch long, rows binary, sums binary, listed array<binary>")
+    return per_batch(frequencies, prepare, "batch long, rows binary, sums binary, listed array<binary>", FREQUENCIES_AT_ONCE)
 
 
 def _document_totals(parts: pd.DataFrame) -> pd.DataFrame:
