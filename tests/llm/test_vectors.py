@@ -50,6 +50,12 @@ def test_highest_products_are_exact(spark, monkeypatch, n, size, node_rows):
     assert len(got) == len(want) and set(got) == want
 
 
+def test_queries_are_never_copied_to_every_worker(spark, capsys):
+    T.highest_products(table(spark, made_up(200, 3))).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_nodes_cover_their_vectors():
     x = np.random.default_rng(1).integers(-200, 200, (3000, 6))
     space = T.Space(int(np.square(x).sum(axis=1).max()))

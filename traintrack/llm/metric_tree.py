@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from traintrack.llm.texts import per_batch, stored
 from traintrack.llm.vectors import matrix, read_embeddings, whole_vectors
+from traintrack.operators.joins import growing
 
 SCALE = 256
 BEST = 5
@@ -178,7 +179,7 @@ def _search_nodes(nodes: DataFrame, asked: DataFrame, space: Space, n_queries: i
 
         return step
 
-    together = nodes.join(listed.drop("block"), "region").drop("region")
+    together = nodes.join(growing(listed.drop("block")), "region").drop("region")
     return per_batch(together, prepare, "query_id long, vec_id long, score long", 1)
 
 
@@ -207,8 +208,9 @@ def highest_products(embeddings: DataFrame, query_step: int = QUERY_STEP) -> Dat
         return embeddings.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     space = Space(length + 1)
     wanted = min(ROUTING_VECTORS, -(-n // NODE_ROWS))
-    routing = np.array([r.x for r in points.orderBy(F.xxhash64("vec_id"), "x").limit(wanted).collect()], np.int64).reshape(wanted, -1)
-    routing = space.lifted(routing)
+    # Stored first: collecting a limit directly would send the driver that many vectors from every task.
+    drawn = stored(points.orderBy(F.xxhash64("vec_id"), "x").limit(wanted), "metric_tree").orderBy(F.xxhash64("vec_id"), "x")
+    routing = space.lifted(np.array([r.x for r in drawn.collect()], np.int64).reshape(wanted, -1))
 
     def place():
         def step(batch: pa.RecordBatch) -> dict:
@@ -237,7 +239,7 @@ def highest_products(embeddings: DataFrame, query_step: int = QUERY_STEP) -> Dat
     own = stored(_best(_search_nodes(nodes, asking.withColumn("least", no_limit), space, n_queries)).drop("rank"), "metric_tree")
 
     limits = own.groupBy("query_id").agg(F.when(F.count(F.lit(1)) == BEST, F.min("score")).alias("least"))
-    limited = asking.join(limits, "query_id", "left").withColumn("least", F.coalesce("least", no_limit))
+    limited = asking.join(growing(limits), "query_id", "left").withColumn("least", F.coalesce("least", no_limit))
     radii = np.array([regions[i].radius if i in regions else -np.inf for i in range(wanted)])
 
     def spread():
