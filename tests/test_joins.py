@@ -4,16 +4,23 @@ import pytest
 
 from traintrack import schemas as S
 from traintrack.operators import extract, models, reports
+from traintrack.plans import extract as E
+from traintrack.plans import reports as R
 from traintrack.sources.tables import Sources
 
 
 @pytest.fixture(scope="module")
-def tables(spark, tmp_path_factory):
-    """Every source table, stored with one made-up row."""
+def folder(spark, tmp_path_factory):
+    """A source folder in which every table has one made-up row."""
     folder = str(tmp_path_factory.mktemp("sources"))
     for name, columns in S.SOURCE_COLUMNS.items():
         row = spark.createDataFrame([(1, *[None] * (len(columns) - 1))], S.source_schema(name))
         row.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.fixture(scope="module")
+def tables(spark, folder):
     return {name: Sources(spark, folder).table(name) for name in S.SOURCE_TABLES}
 
 
@@ -31,3 +38,13 @@ def test_test_scores_are_never_copied_to_every_worker(tables, capsys):
     assert shuffled_joins(reports.facility_score_gain(registration, tables["facility"], pre, post), capsys) == 2
     assert shuffled_joins(reports.test_coverage_by_staff_type(registration, tests), capsys) == 4
     assert shuffled_joins(models.facility_profiles(registration, pre, post), capsys) == 2
+
+
+@pytest.mark.parametrize(
+    ("job", "joins"),
+    [
+        (E.custom_sql_extract, 4),
+    ],
+)
+def test_jobs_shuffle_test_scores(spark, folder, capsys, job, joins):
+    assert shuffled_joins(job(spark, folder), capsys) == joins
