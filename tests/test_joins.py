@@ -46,6 +46,7 @@ def test_test_scores_are_never_copied_to_every_worker(tables, capsys):
         (E.custom_sql_extract, 4),
         (E.extract_counts, 4),
         (R.repeat_training_retention, 3),
+        (R.test_coverage_by_staff_type, 4),
     ],
 )
 def test_jobs_shuffle_test_scores(spark, folder, capsys, job, joins):
