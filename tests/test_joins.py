@@ -47,6 +47,7 @@ def test_test_scores_are_never_copied_to_every_worker(tables, capsys):
         (E.extract_counts, 4),
         (R.repeat_training_retention, 3),
         (R.test_coverage_by_staff_type, 4),
+        (R.province_training_funnel, 4),
     ],
 )
 def test_jobs_shuffle_test_scores(spark, folder, capsys, job, joins):
