@@ -77,3 +77,13 @@ def test_perfect_hash_numbers_every_key_once(n):
     keys = np.random.default_rng(n).choice(1 << 40, n, replace=False)
     hashed = PerfectHash.unpacked(PerfectHash.of(keys).packed())
     assert sorted(hashed.numbers(keys).tolist()) == list(range(n))
+
+
+def test_new_stretches_are_numbered_when_looked_up_and_encoded_once():
+    with open(tokenizer_path(L.TOKENIZER_B), "rb") as file:
+        aligner = L.Aligner(read_tokenizer(L.TOKENIZER_A), file.read())
+    assert [aligner[s] for s in (" a", " b", " a")] == [0, 1, 0]
+    assert aligner.new == [" a", " b"]
+    aligner.learn()
+    assert aligner.new == [] and aligner[" b"] == 1
+    assert aligner.sizes[:, 2].tolist() == [1, 1]

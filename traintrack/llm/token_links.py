@@ -47,8 +47,8 @@ class Aligner(dict):
         self.a.no_padding()
         self.a.encode_special_tokens = True
         labels, pieces = arc_labels(tokenizer_a), self.b.id_to_piece(list(range(self.b.get_piece_size())))
-        self.bytes_a = [labels.get(i, b"") for i in range(max(labels) + 1)]
-        self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.bytes_a = np.array([labels.get(i, b"") for i in range(max(labels) + 1)], object)
+        self.bytes_b = np.array([bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)], object)
         self.length_a, self.length_b = (np.array([len(t) for t in own]) for own in (self.bytes_a, self.bytes_b))
         self.names = np.array([str(i) for i in range(max(len(labels), len(pieces)) + 1)], object)
         self.blank = self.b.piece_to_id("▁")
@@ -58,6 +58,7 @@ class Aligner(dict):
     def clear(self) -> None:
         """Forgets all stretches."""
         super().clear()
+        self.new: list[str] = []
         self.groups: list[str] = []
         self.sizes = np.zeros((0, 4), np.int64)
         self.first = np.zeros(1, np.int64)
@@ -68,22 +69,30 @@ class Aligner(dict):
         if len(self) > KEPT_STRETCHES or len(self.keys) > KEPT_PAIRS:
             self.clear()
 
-    def learn(self, stretches: list[str]) -> None:
-        """Encodes and aligns new stretches, all at once.
+    def __missing__(self, stretch: str) -> int:
+        """Numbers a new stretch. It has no figures until all new ones are learned."""
+        self.new.append(stretch)
+        self[stretch] = number = len(self)
+        return number
+
+    def learn(self) -> None:
+        """Encodes and aligns the new stretches, all at once.
 
         Per stretch that gives the numbers of tokens, groups and links, the groups as
         text and each linked pair with its number of links. The number of tokens is -1
         if the tokens' bytes don't give the text back.
         """
+        stretches, self.new = self.new, []
         if not stretches:
             return
         ids_a = [e.ids for e in self.a.encode_batch_fast(stretches, add_special_tokens=False)]
         ids_b = [ids or [self.blank] for ids in self.b.encode([s[1:] for s in stretches], num_threads=1)]
         texts = [s.encode("utf-8", "surrogatepass") for s in stretches]
-        good = self._give_back(texts, ids_a, self.bytes_a, self.length_a) & self._give_back(texts, ids_b, self.bytes_b, self.length_b)
+        (flat_a, n_a), (flat_b, n_b) = self._flat(ids_a), self._flat(ids_b)
+        good = self._give_back(texts, flat_a, n_a, self.bytes_a, self.length_a) & self._give_back(texts, flat_b, n_b, self.bytes_b, self.length_b)
         kept = np.flatnonzero(good)
-        n_a, n_b = (np.fromiter((len(ids[i]) for i in kept), np.int64, len(kept)) for ids in (ids_a, ids_b))
-        flat_a, flat_b = (np.fromiter(chain.from_iterable(ids[i] for i in kept), np.int64, n.sum()) for ids, n in ((ids_a, n_a), (ids_b, n_b)))
+        if len(kept) < len(texts):
+            flat_a, flat_b, n_a, n_b = flat_a[np.repeat(good, n_a)], flat_b[np.repeat(good, n_b)], n_a[kept], n_b[kept]
         ends_a, ends_b = np.cumsum(self.length_a[flat_a]), np.cumsum(self.length_b[flat_b])
         ends = np.intersect1d(ends_a, ends_b, assume_unique=True)
         stretch_ends = np.cumsum([len(texts[i]) for i in kept])
@@ -97,21 +106,24 @@ class Aligner(dict):
         keys, times, owner = self._pairs(flat_a, flat_b, in_a, in_b, stretch)
         each = np.bincount(kept[owner], minlength=len(stretches))
 
-        known = len(self.groups)
-        self.update(zip(stretches, range(known, known + len(stretches)), strict=True))
         self.groups += self._as_text(len(stretches), kept, flat_a, flat_b, group_a, group_b, stretch)
         self.sizes = np.concatenate([self.sizes, sizes])
         self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(each)])
         self.keys, self.times = np.concatenate([self.keys, keys]), np.concatenate([self.times, times])
 
     @staticmethod
-    def _give_back(texts: list[bytes], ids: list[list[int]], labels: list[bytes], lengths: np.ndarray) -> np.ndarray:
+    def _flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+        """All tokens one after the other, and how many each stretch has."""
+        return np.array(list(chain.from_iterable(ids)), np.int64), np.fromiter(map(len, ids), np.int64, len(ids))
+
+    @staticmethod
+    def _give_back(texts: list[bytes], flat: np.ndarray, n: np.ndarray, labels: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Which texts are what their tokens' bytes give. Mostly all are, which one comparison tells."""
-        flat = list(chain.from_iterable(ids))
-        if b"".join(map(labels.__getitem__, flat)) == b"".join(texts):
-            ends = np.concatenate([[0], np.cumsum(lengths[flat])])[np.cumsum([len(i) for i in ids])]
-            return ends == np.cumsum([len(t) for t in texts])
-        return np.array([b"".join(map(labels.__getitem__, i)) == t for i, t in zip(ids, texts, strict=True)])
+        given, cuts = labels[flat].tolist(), np.cumsum(n)
+        if b"".join(given) == b"".join(texts):
+            ends = np.concatenate([[0], np.cumsum(lengths[flat])])[cuts]
+            return ends == np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))
+        return np.array([b"".join(given[end - size : end]) == t for end, size, t in zip(cuts.tolist(), n.tolist(), texts, strict=True)])
 
     def _pairs(self, a: np.ndarray, b: np.ndarray, in_a: np.ndarray, in_b: np.ndarray, stretch: np.ndarray) -> tuple:
         """Distinct linked pairs of each stretch, their numbers of links, and the stretch, in its order.
@@ -170,9 +182,9 @@ class Batch:
     @without_collector()
     def of(cls, aligner: Aligner, texts: list[str | None], with_groups: bool) -> Batch:
         found = [STRETCHES.findall(" " + t) if t else [] for t in texts]
-        aligner.learn([s for s in dict.fromkeys(chain.from_iterable(found)) if s not in aligner])
         row = np.repeat(np.arange(len(texts)), [len(f) for f in found])
         number = np.fromiter(map(aligner.__getitem__, chain.from_iterable(found)), np.int64, len(row))
+        aligner.learn()
         lost = np.zeros(len(texts), bool)
         lost[row[aligner.sizes[number, 0] < 0]] = True
         row, number = row[~lost[row]], number[~lost[row]]
