@@ -5,6 +5,7 @@ import pytest
 from traintrack import schemas as S
 from traintrack.operators import extract, models, reports
 from traintrack.plans import extract as E
+from traintrack.plans import load as L
 from traintrack.plans import reports as R
 from traintrack.sources.tables import Sources
 
@@ -16,6 +17,8 @@ def folder(spark, tmp_path_factory):
     for name, columns in S.SOURCE_COLUMNS.items():
         row = spark.createDataFrame([(1, *[None] * (len(columns) - 1))], S.source_schema(name))
         row.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    target = spark.createDataFrame([(1, *[None] * (len(S.TARGET_COLUMNS) - 1))], S.target_schema())
+    target.coalesce(1).write.parquet(f"{folder}/capacity_building.parquet")
     return folder
 
 
@@ -48,6 +51,7 @@ def test_test_scores_are_never_copied_to_every_worker(tables, capsys):
         (R.repeat_training_retention, 3),
         (R.test_coverage_by_staff_type, 4),
         (R.province_training_funnel, 4),
+        (L.target_change_set, 5),
     ],
 )
 def test_jobs_shuffle_test_scores(spark, folder, capsys, job, joins):
