@@ -127,3 +127,13 @@ def test_classifier_predicts_in_a_session_that_cannot_be_sent_to_workers(spark):
     rows = spark.createDataFrame([("ab"[i % 2], float(i % 3), float(i % 2)) for i in range(40)], "kind string, size double, label double")
     predicted = M.fitted(M._classifier(["kind"], ["size"]), rows).transform(rows)
     assert all(r.prediction == r.label for r in predicted.collect())
+
+
+def test_decision_classifier_predicts_after_an_observation(spark):
+    # A session with an observation, as every load of the target makes one, can't be serialized.
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+    scored = reports.decision_classifier(spark, data_dir("sf0.001")).collect()
+    assert len(scored) == spark.read.parquet(f"{data_dir('sf0.001')}/registration.parquet").count()
+    assert all(0 <= r.p_approved <= 1 for r in scored)
